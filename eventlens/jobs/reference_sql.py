@@ -182,3 +182,194 @@ UNION ALL SELECT 'late', count(*) FROM marked WHERE is_late"""
 
 KAFKA_LOG_INGEST_SQL = _with(_LOG_CLASSIFIED) + """
 SELECT partition, "offset", arrival, ip, name, occur_ms, make_timestamp(occur_ms * 1000) AS event_ts FROM valid"""
+
+# --- labelled lines, pairs and loops -----------------------------------------------------------
+
+COLLECTION_PAIR_SUM_SQL = """
+SELECT seq, a, b, CAST(a AS BIGINT) + CAST(b AS BIGINT) AS total FROM int_pairs"""
+
+LABELLED_VALUE_PARSE_SQL = """
+WITH p AS (SELECT seq, value, trim(string_split(value, ':')[2]) AS piece FROM labelled_lines)
+SELECT seq, value AS line,
+  CASE WHEN regexp_full_match(piece, '[+-]?[0-9]+') THEN try_cast(piece AS INTEGER) END AS n
+FROM p WHERE CASE WHEN regexp_full_match(piece, '[+-]?[0-9]+') THEN try_cast(piece AS INTEGER) END IS NOT NULL"""
+
+ODD_FILTER_SQL = f"SELECT * FROM ({LABELLED_VALUE_PARSE_SQL}) WHERE n % 2 = 1"
+
+SIGN_SPLIT_SQL = """
+SELECT seq, value, CASE WHEN value > 0 THEN 'positive' ELSE 'non_positive' END AS branch
+FROM loop_values WHERE value IS NOT NULL"""
+
+COUNTDOWN_LOOP_SQL = """
+WITH RECURSIVE r(seq, round, value) AS (
+  SELECT seq, CAST(1 AS BIGINT), value - 1 FROM loop_values WHERE value IS NOT NULL
+  UNION ALL
+  SELECT seq, round + 1, value - 1 FROM r WHERE value > 0
+)
+SELECT seq, round, value, value <= 0 AS is_exit FROM r"""
+
+ITERATE_UNTIL_SQL = """
+WITH RECURSIVE r(seq, round, value) AS (
+  SELECT seq, CAST(1 AS BIGINT), value - 1 FROM loop_values WHERE value IS NOT NULL
+  UNION ALL
+  SELECT seq, round + 1, value - 1 FROM r WHERE value > 0
+)
+SELECT seq, round, value, CASE WHEN value <= 0 THEN 'exit' ELSE 'fed_back' END AS status FROM r"""
+
+BOUNDED_RECIRCULATE_SQL = """
+SELECT seq, CAST(r AS BIGINT) AS round, value,
+  CASE WHEN value <= 0 THEN 'exit' WHEN r = 3 THEN 'unfinished' ELSE 'fed_back' END AS status
+FROM loop_values, range(1, 4) AS t(r)
+WHERE value IS NOT NULL AND (value > 0 OR r = 1)"""
+
+# --- text lines and words -----------------------------------------------------------------------
+
+PREFIX_TAG_SQL = """
+SELECT seq, 'pjw-' || value AS value FROM text_lines"""
+
+POISON_GUARD_SQL = """
+SELECT seq, value FROM text_lines WHERE value IS DISTINCT FROM 'pk'"""
+
+
+def _tokens(lines_sql: str) -> str:
+    return f"""
+lines AS ({lines_sql}),
+cut AS (
+  SELECT seq,
+    CASE WHEN value = '' THEN ['']
+         WHEN regexp_full_match(value, ',+') THEN CAST([] AS VARCHAR[])
+         ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS toks
+  FROM lines WHERE value IS NOT NULL
+),
+tokens AS (
+  SELECT seq, CAST(unnest(range(len(toks))) AS INTEGER) AS pos, unnest(toks) AS token FROM cut
+)"""
+
+
+COMMA_TOKENIZE_SQL = "WITH " + _tokens("SELECT seq, value FROM text_lines") + """
+SELECT seq, pos, token FROM tokens"""
+
+RUNNING_WORD_COUNT_SQL = "WITH " + _tokens(
+    "SELECT seq, value FROM text_lines WHERE value IS DISTINCT FROM 'pk'"
+) + """
+SELECT seq, pos, token, row_number() OVER (PARTITION BY token ORDER BY seq, pos) AS running_count FROM tokens"""
+
+WORD_COUNT_TOTALS_SQL = "WITH " + _tokens(
+    "SELECT seq, value FROM text_lines WHERE value IS DISTINCT FROM 'pk'"
+) + """
+SELECT token, count(*) AS total FROM tokens GROUP BY token"""
+
+DOCUMENTS_RUNNING_WORD_COUNT_SQL = "WITH " + _tokens(
+    "SELECT CAST(doc_id AS BIGINT) AS seq, text AS value FROM documents WHERE text IS DISTINCT FROM 'pk'"
+) + """
+SELECT seq, pos, token, row_number() OVER (PARTITION BY token ORDER BY seq, pos) AS running_count FROM tokens"""
+
+# --- keyed readings ------------------------------------------------------------------------------
+
+_KEYED = "SELECT seq, key, value FROM keyed_values WHERE key IS NOT NULL AND value IS NOT NULL"
+
+KEYED_RUNNING_SUM_SQL = f"""
+SELECT seq, key, CAST(sum(CAST(value AS BIGINT)) OVER (PARTITION BY key ORDER BY seq
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_sum
+FROM ({_KEYED})"""
+
+_GROUPS = f"""
+WITH g AS (
+  SELECT *, (row_number() OVER (PARTITION BY key ORDER BY seq) - 1) // 2 AS grp FROM ({_KEYED})
+),
+agg AS (
+  SELECT key, grp, count(*) AS n, CAST(sum(CAST(value AS BIGINT)) AS BIGINT) AS s, max(seq) AS last_seq
+  FROM g GROUP BY key, grp
+)"""
+
+COUNT_WINDOW_AVERAGE_SQL = _GROUPS + """
+SELECT key, last_seq, s / 2.0 AS avg FROM agg WHERE n = 2"""
+
+COUNT_WINDOW_AVERAGE_BUFFERED_SQL = COUNT_WINDOW_AVERAGE_SQL
+
+COUNT_WINDOW_PENDING_SQL = _GROUPS + """
+SELECT key, n AS pending_rows, s AS pending_sum FROM agg WHERE n < 2"""
+
+# --- sensor readings ------------------------------------------------------------------------------
+
+_READINGS = """
+SELECT seq, 'a' AS id, CAST(1 AS INTEGER) AS count, CAST(trim(value) AS BIGINT) AS occurTime
+FROM reading_lines
+WHERE regexp_full_match(trim(value), '[+-]?[0-9]+') AND try_cast(trim(value) AS BIGINT) IS NOT NULL"""
+
+EPOCH_TEXT_TO_READING_SQL = _READINGS
+
+
+def _sensor_flagged(bias_ms: int, delay_ms: int = 0, lateness_ms: int = 0) -> str:
+    return f"""
+WITH r AS ({_READINGS}),
+w AS (
+  SELECT *, max(occurTime) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - {delay_ms + bias_ms} AS watermark_ms,
+         occurTime - (((occurTime % 2000) + 2000) % 2000) AS window_start_ms
+  FROM r
+),
+f AS (SELECT *, coalesce(window_start_ms + {1999 + lateness_ms} <= watermark_ms, false) AS is_late FROM w)"""
+
+
+BOUNDED_DELAY_WATERMARK_SQL = _sensor_flagged(1) + """
+SELECT seq, occurTime, watermark_ms FROM f"""
+
+LATE_SIDE_OUTPUT_SQL = _sensor_flagged(1) + """
+SELECT seq, occurTime, window_start_ms, is_late FROM f"""
+
+SENSOR_LATE_READINGS_SQL = _sensor_flagged(1) + """
+SELECT seq, id, count, occurTime FROM f WHERE is_late"""
+
+_LISTING = """
+SELECT window_start_ms, window_start_ms + 2000 AS window_end_ms,
+  '[a]-' || string_agg(CAST(occurTime AS VARCHAR), '-' ORDER BY seq) AS id,
+  CAST(count(*) AS INTEGER) AS count, CAST(0 AS BIGINT) AS occurTime"""
+
+SENSOR_WINDOW_SUMMARY_SQL = _sensor_flagged(1) + _LISTING + """
+FROM f WHERE NOT is_late GROUP BY window_start_ms"""
+
+SENSOR_LIST_WINDOW_SUMMARY_SQL = _sensor_flagged(0) + _LISTING + """
+FROM f WHERE NOT is_late GROUP BY window_start_ms"""
+
+WINDOW_ELEMENT_LIST_SQL = _sensor_flagged(1) + _LISTING + """
+FROM f GROUP BY window_start_ms"""
+
+# --- shared events -------------------------------------------------------------------------------
+
+_EVENTS_AS_LOG = """
+SELECT event_id, '10.0.0.' || CAST(user_id % 4 AS VARCHAR) AS ip, event_type AS name,
+  epoch_us(ts) // 1000 AS occur_ms FROM events"""
+
+EVENTS_LOG_WINDOW_ACTIVITY_SQL = f"""
+WITH l AS ({_EVENTS_AS_LOG})
+SELECT occur_ms - (((occur_ms % 7200000) + 7200000) % 7200000) AS window_start_ms,
+  occur_ms - (((occur_ms % 7200000) + 7200000) % 7200000) + 7200000 AS window_end_ms,
+  ip, name, max(occur_ms) AS last_occur_ms, count(*) AS event_count
+FROM l GROUP BY ALL"""
+
+EVENTS_DISORDERED_LATE_ROWS_SQL = f"""
+WITH l AS ({_EVENTS_AS_LOG}),
+d AS (
+  SELECT event_id, occur_ms - CASE WHEN event_id % 7 = 0 THEN (event_id % 181) * 60000 ELSE 0 END AS occur_ms
+  FROM l
+),
+w AS (
+  SELECT *, max(occur_ms) OVER (ORDER BY event_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - 600000 AS watermark_ms,
+         occur_ms - (((occur_ms % 7200000) + 7200000) % 7200000) AS window_start_ms
+  FROM d
+)
+SELECT event_id, occur_ms, window_start_ms, watermark_ms FROM w
+WHERE window_start_ms + 7199999 <= watermark_ms"""
+
+# --- text topic ----------------------------------------------------------------------------------
+
+KAFKA_TEXT_INGEST_SQL = """
+WITH rec AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", value FROM text_messages
+             WHERE topic = 'notes')
+SELECT partition, "offset", CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS value
+FROM rec WHERE value IS NULL OR try(decode(value)) IS NOT NULL"""
+
+KAFKA_TEXT_PREFIX_SQL = f"""
+SELECT partition, "offset", 'pjw-' || value AS value FROM ({KAFKA_TEXT_INGEST_SQL})"""
