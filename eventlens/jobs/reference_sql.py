@@ -373,3 +373,22 @@ FROM rec WHERE value IS NULL OR try(decode(value)) IS NOT NULL"""
 
 KAFKA_TEXT_PREFIX_SQL = f"""
 SELECT partition, "offset", 'pjw-' || value AS value FROM ({KAFKA_TEXT_INGEST_SQL})"""
+
+# --- streams and sinks ---------------------------------------------------------------------------
+
+BOUNDED_TABLE_REPLAY_SQL = """
+SELECT seq, value FROM text_lines"""
+
+LINE_STREAM_INGEST_SQL = """
+SELECT value FROM text_lines WHERE value IS NOT NULL"""
+
+FOREACH_SINK_SQL = f"""
+SELECT seq, CAST(n AS VARCHAR) AS message FROM ({LABELLED_VALUE_PARSE_SQL})"""
+
+LABELLED_ODD_SINK_SQL = f"""
+SELECT seq, CAST(n AS VARCHAR) AS message FROM ({ODD_FILTER_SQL})"""
+
+SENSOR_WINDOW_STREAM_SQL = _sensor_flagged(1) + _LISTING + """
+FROM f WHERE NOT is_late
+  AND window_start_ms + 1999 <= (SELECT max(occurTime) FROM f) - 1
+GROUP BY window_start_ms"""

@@ -72,12 +72,14 @@ def global_watermark(
     out: str = "watermark_ms",
     ties_see_each_other: bool = False,
     n_buckets: int | None = None,
+    seed_ms: int | None = None,
 ) -> DataFrame:
     """Add the watermark in force before each row: max earlier time - delay - bias.
 
     ``order`` is an integral arrival-order column.  Rows with an equal order
     value do not count as earlier than each other unless
-    ``ties_see_each_other``.  Null for the first row(s).
+    ``ties_see_each_other``.  Null for the first row(s).  ``seed_ms`` is the
+    greatest time of rows seen before ``rows`` (earlier micro-batches).
     """
     bucketed = order_buckets(rows, order, n_buckets)
     o = F.col(order)
@@ -89,9 +91,8 @@ def global_watermark(
         inclusive=False,
         strictly_before=strict,
     )
-    return with_max.withColumn(out, F.col("_max_before") - F.lit(delay_ms + bias_ms)).drop(
-        "_max_before", BUCKET
-    )
+    before = F.col("_max_before") if seed_ms is None else F.greatest(F.col("_max_before"), F.lit(seed_ms))
+    return with_max.withColumn(out, before - F.lit(delay_ms + bias_ms)).drop("_max_before", BUCKET)
 
 
 @dataclass
@@ -100,6 +101,7 @@ class PartitionWatermark:
 
     rows: DataFrame
     final_watermark_ms: int | None
+    partition_max: DataFrame | None = None  # partition, max_ms after these rows
 
 
 def partition_watermark(
@@ -114,6 +116,7 @@ def partition_watermark(
     out: str = "watermark_ms",
     n_buckets: int | None = None,
     splits_from: DataFrame | None = None,
+    initial_max: DataFrame | None = None,
 ) -> PartitionWatermark:
     """Per-partition low watermark before each row, in ``(arrival, partition, offset)`` order.
 
@@ -121,10 +124,17 @@ def partition_watermark(
     that hold the watermark; rows of other partitions get a watermark but do
     not move it.  ``splits_from`` may give a cheap DataFrame with the
     ``arrival`` column (for example the raw record scan) to cut order buckets.
+    ``initial_max`` (``partition, max_ms``) carries each partition's greatest
+    time from rows before ``rows`` (earlier micro-batches).
     """
     listed = listed_partitions.select(F.col("partition").alias(partition)).distinct().withColumn("_listed", F.lit(True))
     arrival_ms = "_arrival_ms"
     base = rows.join(listed, partition, "left").withColumn(arrival_ms, F.unix_millis(F.col(arrival)))
+    if initial_max is not None:
+        seeds = initial_max.select(F.col("partition").alias(partition), F.col("max_ms").alias("_seed"))
+        base = base.join(seeds, partition, "left")
+    else:
+        base = base.withColumn("_seed", F.lit(None).cast("long"))
     split_source = None
     if splits_from is not None:
         split_source = splits_from.select(F.unix_millis(F.col(arrival)).alias(arrival_ms))
@@ -138,7 +148,8 @@ def partition_watermark(
         aggregates={"_prev_max": ("max", F.col(ms))},
         inclusive=False,
     )
-    candidate = F.when(F.col("_listed"), F.coalesce(F.col("_prev_max"), F.lit(MIN_LONG)))
+    before = F.greatest(F.col("_prev_max"), F.col("_seed"))
+    candidate = F.when(F.col("_listed"), F.coalesce(before, F.lit(MIN_LONG)))
     with_suffix = running_aggregate(
         with_prev,
         order=order,
@@ -148,6 +159,14 @@ def partition_watermark(
     )
 
     per_partition = rows.groupBy(partition).agg(F.max(ms).alias("_final_max"))
+    if initial_max is not None:
+        per_partition = (
+            per_partition.unionByName(
+                initial_max.select(F.col("partition").alias(partition), F.col("max_ms").alias("_final_max"))
+            )
+            .groupBy(partition)
+            .agg(F.max("_final_max").alias("_final_max"))
+        )
     floor = (
         listed.join(per_partition, partition, "left")
         .agg(F.min(F.coalesce(F.col("_final_max"), F.lit(MIN_LONG))).alias("floor"), F.count(F.lit(1)).alias("n"))
@@ -156,10 +175,11 @@ def partition_watermark(
     final_floor = MIN_LONG if floor is None or not floor["n"] else int(floor["floor"])
     wm = F.least(F.col("_suffix_min"), F.lit(final_floor))
     result = with_suffix.withColumn(out, F.when(wm != F.lit(MIN_LONG), wm - F.lit(delay_ms))).drop(
-        "_suffix_min", "_prev_max", "_listed", arrival_ms, BUCKET
+        "_suffix_min", "_prev_max", "_listed", "_seed", arrival_ms, BUCKET
     )
     final_wm = None if final_floor == MIN_LONG else final_floor - delay_ms
-    return PartitionWatermark(result, final_wm)
+    maxima = per_partition.select(F.col(partition).alias("partition"), F.col("_final_max").alias("max_ms"))
+    return PartitionWatermark(result, final_wm, maxima)
 
 
 def late_flag(
