@@ -16,14 +16,15 @@ sent, null when missing, null or not a string) and ``occur_ms``.
 JSON is parsed with Spark's strict parser (``try_parse_json``), which rejects
 single quotes, ``NaN``, comments, leading zeros, raw control characters and
 duplicate keys.  That parser stops after the first complete value, so the text
-is parsed twice, wrapped once in ``[...]`` and once in ``{"k": ...}``: text
-followed by anything but white space cannot close both wrappers, so it fails
-one of the two parses.
+is parsed wrapped in ``[...]`` and must give a one-element array: content
+after the object then either breaks the array or adds elements, unless it
+starts with ``]``.  Texts that contain a ``]`` are therefore parsed once more
+wrapped in ``{"k": ...}``, which such content cannot close.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import PADDED_SIGNED_DIGITS
@@ -39,43 +40,59 @@ TIME_FIELD = "occurTime"
 _JSON_SPACE_THEN_BRACE = r"^[ \t\n\r]*\{"
 
 
-def _string_field(obj: Column, path: str) -> Column:
-    v = F.try_variant_get(obj, path, "variant")
-    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+def decode_log_payload(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``reason, ip, name, occur_ms`` decoded from the binary payload column ``value``.
 
-
-def decode_log_payload(value: Column | str) -> Column:
-    """Struct ``<reason, ip, name, occur_ms>`` for a binary payload column.
-
-    ``reason`` is null for a valid payload.
+    ``reason`` is null for a valid payload.  The parse results are computed
+    in their own projections and referenced by name afterwards, so each
+    payload is parsed once per wrapper however often the result is used.
     """
-    raw = F.col(value) if isinstance(value, str) else value
+    raw = F.col(value)
     text = raw.cast("string")
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    one_object = (
-        F.is_valid_utf8(text)
-        & text.rlike(_JSON_SPACE_THEN_BRACE)
-        & in_array.isNotNull()
-        & F.try_variant_get(in_array, "$[1]", "variant").isNull()
-        & in_object.isNotNull()
+    parsed = df.select(
+        "*",
+        (raw.isNull() | (F.length(raw) == 0)).alias("_empty"),
+        (F.is_valid_utf8(text) & text.rlike(_JSON_SPACE_THEN_BRACE)).alias("_opens"),
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_arr"),
+        F.when(
+            F.instr(text, "]") > 0, F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
+        ).otherwise(F.lit(True)).alias("_closes"),
+    )
+    fields = parsed.select(
+        "*",
+        (F.col("_arr").isNotNull() & F.try_variant_get("_arr", "$[1]", "variant").isNull()).alias("_single"),
+        F.try_variant_get("_arr", f"$[0].{TIME_FIELD}", "variant").alias("_t"),
+        F.try_variant_get("_arr", "$[0].ip", "variant").alias("_ip"),
+        F.try_variant_get("_arr", "$[0].name", "variant").alias("_name"),
+    ).drop("_arr")
+    typed = fields.select(
+        "*",
+        F.schema_of_variant("_t").alias("_t_type"),
+        F.variant_get("_t", "$", "string").alias("_t_text"),
+        F.is_variant_null("_t").alias("_t_null"),
     )
-    t = F.try_variant_get(in_array, f"$[0].{TIME_FIELD}", "variant")
-    t_type = F.schema_of_variant(t)
-    t_text = F.variant_get(t, "$", "string")
-    occur = (
-        F.when(t_type == "BIGINT", F.variant_get(t, "$", "bigint"))
-        .when((t_type == "STRING") & t_text.rlike(PADDED_SIGNED_DIGITS), F.trim(t_text).try_cast("bigint"))
+    t_type, t_text = F.col("_t_type"), F.col("_t_text")
+    occur = F.when(t_type == "BIGINT", F.variant_get("_t", "$", "bigint")).when(
+        (t_type == "STRING") & t_text.rlike(PADDED_SIGNED_DIGITS), F.trim(t_text).try_cast("bigint")
     )
+    with_occur = typed.select("*", occur.alias("_occur"))
+    one_object = F.coalesce(F.col("_opens") & F.col("_single") & F.col("_closes"), F.lit(False))
     reason = (
-        F.when(raw.isNull() | (F.length(raw) == 0), F.lit(NO_PAYLOAD))
+        F.when(F.col("_empty"), F.lit(NO_PAYLOAD))
         .when(~one_object, F.lit(NOT_JSON))
-        .when(t.isNull() | F.is_variant_null(t), F.lit(NO_TIME))
-        .when(occur.isNull(), F.lit(BAD_TIME))
+        .when(F.col("_t").isNull() | F.col("_t_null"), F.lit(NO_TIME))
+        .when(F.col("_occur").isNull(), F.lit(BAD_TIME))
     )
-    return F.struct(
-        reason.alias("reason"),
-        F.when(reason.isNull(), _string_field(in_array, "$[0].ip")).alias("ip"),
-        F.when(reason.isNull(), _string_field(in_array, "$[0].name")).alias("name"),
-        F.when(reason.isNull(), occur).alias("occur_ms"),
+    decided = with_occur.select("*", reason.alias("reason"))
+
+    def string_field(c: str):
+        v = F.col(c)
+        return F.when(F.col("reason").isNull() & (F.schema_of_variant(v) == "STRING"), F.variant_get(v, "$", "string"))
+
+    return decided.select(
+        *[c for c in df.columns],
+        "reason",
+        string_field("_ip").alias("ip"),
+        string_field("_name").alias("name"),
+        F.when(F.col("reason").isNull(), F.col("_occur")).alias("occur_ms"),
     )

@@ -33,6 +33,7 @@ from eventlens.operators.eventtime import (
     partition_watermark,
 )
 from eventlens.plans.materialize import reuse, write_parquet
+from eventlens.plans.partitioning import spread
 from eventlens.session import run_dir, use_utc
 from eventlens.sources.kafka import RECORD_KEY, distinct_records, read_landed, topic_partitions
 from eventlens.sources.tables import table_path
@@ -62,7 +63,7 @@ class LogTopic:
 
     @cached_property
     def classified(self) -> DataFrame:
-        df = rec.classify_log_records(self.records)
+        df = rec.classify_log_records(spread(self.records))
         return reuse(df) if self.materialize else df
 
     @cached_property

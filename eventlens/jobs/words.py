@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import stateless as st
 from eventlens.operators.keyed import running_count
 from eventlens.plans.materialize import write_parquet
+from eventlens.plans.partitioning import spread
 from eventlens.session import run_dir
 from eventlens.sources.tables import read_table
 
@@ -54,7 +55,7 @@ def word_count_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running word count over the shared documents, each text taken as one line."""
-    docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
+    docs = spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet").select("doc_id", "text"))
     lines = docs.select(F.col("doc_id").cast("long").alias("seq"), F.col("text").alias("value"))
     return running_word_counts(lines)
 

@@ -19,24 +19,19 @@ def classify_log_records(records: DataFrame) -> DataFrame:
     repeated landings moves the narrow decoded rows.  The raw payload is kept
     only for rejected records (the quarantine needs it unchanged).
     """
-    decoded = records.select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival"),
-        decode_log_payload("value").alias("d"),
-        "value",
+    decoded = decode_log_payload(
+        records.select("topic", "partition", "offset", F.col("timestamp").alias("arrival"), "value")
     )
     narrow = decoded.select(
         "topic",
         "partition",
         "offset",
         "arrival",
-        F.col("d.reason").alias("reason"),
-        F.col("d.ip").alias("ip"),
-        F.col("d.name").alias("name"),
-        F.col("d.occur_ms").alias("occur_ms"),
-        F.when(F.col("d.reason").isNotNull(), F.col("value")).alias("payload"),
+        "reason",
+        "ip",
+        "name",
+        "occur_ms",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("payload"),
     )
     return distinct_records(narrow, RECORD_KEY)
 

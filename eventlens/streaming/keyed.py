@@ -11,15 +11,21 @@ batch split.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.operators.keyed import COUNT_WINDOW
 
+# The functions here run in Python workers; shipping them by value means the
+# workers need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _sorted_rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = [c for c in chunks if len(c)]

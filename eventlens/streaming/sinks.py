@@ -10,13 +10,19 @@ once even across failures and restarts.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from eventlens.streaming.runs import run_until_caught_up
 
+# The functions here run in Python workers; shipping them by value means the
+# workers need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MESSAGE_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("message", T.StringType())])
 
 
