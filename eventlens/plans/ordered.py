@@ -66,6 +66,8 @@ def order_buckets(
     with_key = df.withColumn(tmp, _as_double(lead))
     source = with_key if splits_from is None else splits_from.select(_as_double(lead).alias(tmp))
     splits = quantile_splits(source, tmp, n)
+    if len(splits) < 3:
+        return df.withColumn(out, F.lit(0))
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=f"{out}_d").transform(with_key)
     return bucketed.withColumn(out, F.col(f"{out}_d").cast("int")).drop(tmp, f"{out}_d")
 
