@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from eventlens.operators import records as rec
 from eventlens.operators import stateless as st
+from eventlens.plans.partitioning import spread
 from eventlens.streaming.batches import BatchStore
 from eventlens.streaming.runs import file_sink, run_until_caught_up
 
@@ -100,7 +101,7 @@ class TopicIngest:
             if self.prefix is not None:
                 rows = st.prefix_tag(rows, "value", self.prefix)
         else:
-            classified = rec.classify_log_records(batch)
+            classified = rec.classify_log_records(spread(batch))
             rows = rec.with_event_time(rec.valid_log_rows(classified)).select(*rec.LOG_COLUMNS, "event_ts")
             rejects = rec.rejected_log_rows(classified)
         store.write_output("rows", batch_id, rows)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import records as rec
 from eventlens.operators.eventtime import assign_tumbling_window, late_flag, partition_watermark
 from eventlens.operators.windows import ACTIVITY_COLUMNS
+from eventlens.plans.partitioning import spread
 from eventlens.streaming.batches import BatchStore
 
 PENDING_SCHEMA = "window_start_ms long, ip string, name string, last_occur_ms long, event_count long"
@@ -71,7 +72,7 @@ class LogWindowStream:
         maxima = store.read_state("maxima", prev, MAXIMA_SCHEMA)
         boundary = store.read_state("boundary", prev, BOUNDARY_SCHEMA)
 
-        classified = rec.classify_log_records(batch)
+        classified = rec.classify_log_records(spread(batch))
         classified = classified.join(boundary.select("partition", "offset"), ["partition", "offset"], "left_anti")
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -86,12 +87,25 @@ class LogWindowStream:
         if self.write_decoded:
             store.write_output("decoded", batch_id, valid)
 
-        wm = partition_watermark(
-            valid, self.listed_partitions, delay_ms=self.delay_ms, initial_max=maxima
-        )
+        wm = partition_watermark(valid, self.listed_partitions, delay_ms=self.delay_ms, initial_max=maxima)
         flagged = assign_tumbling_window(wm.rows, "occur_ms", self.window_ms).withColumn(
             "is_late", late_flag("window_start_ms", "watermark_ms", self.window_ms, self.allowed_lateness_ms)
         )
+        # The late output and the window fold both read the flagged rows.
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._fold(store, batch_id, flagged, pending, wm.final_watermark_ms)
+        finally:
+            flagged.unpersist()
+        store.write_state("maxima", batch_id, wm.partition_max)
+        seen = classified.select("partition", "offset", "arrival").unionByName(boundary)
+        top = seen.agg(F.max("arrival")).first()[0]
+        if top is not None:
+            store.write_state("boundary", batch_id, seen.where(F.col("arrival") == F.lit(top)).distinct())
+        else:
+            store.write_state("boundary", batch_id, boundary)
+
+    def _fold(self, store, batch_id, flagged, pending, final) -> None:
         if self.write_late:
             late = flagged.where(F.col("is_late")).select(
                 "partition", "offset", "arrival", "ip", "name", "occur_ms", "window_start_ms", "watermark_ms"
@@ -106,7 +120,6 @@ class LogWindowStream:
             .groupBy("window_start_ms", "ip", "name")
             .agg(F.max("last_occur_ms").alias("last_occur_ms"), F.sum("event_count").alias("event_count"))
         )
-        final = wm.final_watermark_ms
         threshold = self.window_ms - 1 + self.allowed_lateness_ms
         if final is None:
             closed_cond = F.lit(False)
@@ -127,14 +140,6 @@ class LogWindowStream:
         finally:
             merged.unpersist()
 
-        store.write_state("maxima", batch_id, wm.partition_max)
-        seen = classified.select("partition", "offset", "arrival").unionByName(boundary)
-        top = seen.agg(F.max("arrival")).first()[0]
-        if top is not None:
-            store.write_state("boundary", batch_id, seen.where(F.col("arrival") == F.lit(top)).distinct())
-        else:
-            store.write_state("boundary", batch_id, boundary)
-
     def windows(self) -> DataFrame:
         return self.store.output("windows", WINDOWS_SCHEMA)
 
