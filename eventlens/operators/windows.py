@@ -52,14 +52,17 @@ def key_count(rows: DataFrame) -> DataFrame:
     return rows.groupBy(joined_key("ip", "name").alias("log_key")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def window_distinct_ips(rows: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def window_distinct_ips(rows: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Per ``(window_start_ms, name)``: exact rows and approximate distinct non-null ips.
 
-    HyperLogLog++ with 1% relative standard deviation; the sketch merges
-    map-side, so the cost does not depend on how many rows one ip sends.
+    A DataSketches HLL sketch per group (``2**lg_config_k`` buckets, about 1.6%
+    standard error at the default); it counts small sets exactly, and it
+    merges map-side, so the cost does not depend on how many rows one ip
+    sends.
     """
     agg = rows.groupBy("window_start_ms", "name").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("ip", relative_sd).alias("_approx")
+        F.count(F.lit(1)).alias("rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_config_k)).alias("_approx"),
     )
     return agg.select("window_start_ms", "name", "rows", F.least("_approx", "rows").alias("distinct_ips"))
 
