@@ -29,8 +29,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
-    neither is set, creates a private folder and registers it as the
-    checkpoint folder so that ``DataFrame.checkpoint`` works as well.
+    neither is set on a local session, creates a private folder and registers
+    it as the checkpoint folder so that ``DataFrame.checkpoint`` works as
+    well; a cluster session without the setting is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
@@ -42,6 +43,8 @@ def work_dir(spark: SparkSession) -> str:
     if current:
         # The context appends a random sub-folder; its parent is the shared root.
         return os.path.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder on storage shared by the cluster")
     root = tempfile.mkdtemp(prefix="eventlens-")
     spark.conf.set(CHECKPOINT_DIR_KEY, root)
     sc.setCheckpointDir(root)
