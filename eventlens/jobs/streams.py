@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import stateless as st
 from eventlens.jobs.labelled import odd_messages
-from eventlens.sources.kafka import RECORD_SCHEMA, stream_landed, topic_partitions
+from eventlens.sources.kafka import stream_landed, topic_partitions
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming import ingest, keyed, sinks
 from eventlens.streaming import words as stream_words
