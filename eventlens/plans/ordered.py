@@ -13,7 +13,8 @@ single task.  The helpers here split the order into *order buckets* instead:
    exclusive prefix over those totals (a table of at most keys x buckets rows)
    and joins it back.  The result equals the single ordered window exactly.
 
-The bucket count is a parameter (default: four per shuffle partition), so the
+The bucket count is a parameter (default: four per shuffle partition, at most
+``MAX_BUCKETS``), so the
 per-bucket table has a proven size bound and a hot key is spread over as many
 tasks as there are buckets.
 """
@@ -31,8 +32,11 @@ from eventlens.session import shuffle_partitions
 BUCKET = "_order_bucket"
 
 
+MAX_BUCKETS = 20_000  # keeps the quantile sketch and the per-bucket tables small
+
+
 def default_bucket_count(df: DataFrame) -> int:
-    return max(8, 4 * shuffle_partitions(df.sparkSession))
+    return min(MAX_BUCKETS, max(8, 4 * shuffle_partitions(df.sparkSession)))
 
 
 def quantile_splits(df: DataFrame, column: str, n_buckets: int) -> list[float]:

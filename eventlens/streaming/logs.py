@@ -160,3 +160,38 @@ def start_log_window_stream(
 ):
     """A ``DataStreamWriter`` feeding the landed or live records to ``processor``."""
     return records.writeStream.foreachBatch(processor).option("checkpointLocation", checkpoint)
+
+
+def native_window_activity(
+    rows: DataFrame,
+    *,
+    window: str = "2 hours",
+    delay: str = "10 minutes",
+    time: str = "event_ts",
+) -> DataFrame:
+    """Window activity with Spark's own event-time watermark (append mode).
+
+    ``rows`` is a stream of decoded log rows with an event-time timestamp
+    column.  Spark's watermark is the greatest event time seen by the end of
+    the previous micro-batch (over all partitions) minus ``delay``; a window
+    is emitted once, after the watermark passes its end, and rows for a window
+    already closed are dropped (counted in the query progress as
+    ``numRowsDroppedByWatermark``).  This is cheaper than the exact
+    per-row, per-partition rule of :class:`LogWindowStream` but lags it by a
+    micro-batch and follows the fastest partition, so it can drop rows the
+    exact rule keeps and keep rows it drops.
+    """
+    w = F.window(F.col(time), window)
+    return (
+        rows.withWatermark(time, delay)
+        .groupBy(w.alias("w"), "ip", "name")
+        .agg(F.max("occur_ms").alias("last_occur_ms"), F.count(F.lit(1)).alias("event_count"))
+        .select(
+            F.unix_millis(F.col("w.start")).alias("window_start_ms"),
+            F.unix_millis(F.col("w.end")).alias("window_end_ms"),
+            "ip",
+            "name",
+            "last_occur_ms",
+            "event_count",
+        )
+    )

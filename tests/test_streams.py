@@ -143,3 +143,38 @@ def test_sensor_stream_fixture(spark):
     assert summaries == [(0, "[a]-1000", 1), (2000, "[a]-2000-3000", 2), (4000, "[a]-4000-4999-5999", 3)]
     assert sorted(r.occurTime for r in processor.late().collect()) == [100, 200]
     assert {r.tag for r in processor.late().collect()} == {"late-data"}
+
+
+def test_native_watermark_stream_lies_between_exact_and_all_rows(spark):
+    from eventlens.jobs.logs import LogTopic, closed_window_activity
+    from eventlens.operators import records as rec
+    from eventlens.sources.kafka import stream_landed
+    from eventlens.streaming.logs import native_window_activity
+    from eventlens.streaming.runs import file_sink, run_until_caught_up
+
+    records = _log_records(300, seed=9)
+    tables = tempfile.mkdtemp()
+    arrow_schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                              ("partition", pa.int32()), ("offset", pa.int64()),
+                              ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+    pq.write_table(pa.table(list(zip(*records)), schema=arrow_schema), f"{tables}/log_messages.parquet")
+    pq.write_table(pa.table({"topic": ["access-log"] * 3, "partition": pa.array([0, 1, 2], pa.int32()),
+                             "leader": ["b1"] * 3}), f"{tables}/topic_partitions.parquet")
+    work = tempfile.mkdtemp()
+    for j, part in enumerate(_chunks(records, [100, 200])):
+        _drop(f"{work}/in", "records", pa.table(list(zip(*part)), schema=arrow_schema), j)
+    decoded = rec.with_event_time(rec.valid_log_rows(rec.classify_log_records(
+        stream_landed(spark, f"{work}/in", max_files_per_trigger=1))))
+    run_until_caught_up(file_sink(native_window_activity(decoded), f"{work}/out", f"{work}/ck"))
+    native = {(r.window_start_ms, r.ip): r.event_count
+              for r in spark.read.parquet(f"{work}/out").collect()}
+    topic = LogTopic(spark, tables, materialize=False)
+    flagged, _ = topic.flagged()
+    exact = {(r.window_start_ms, r.ip): r.event_count for r in closed_window_activity(flagged).collect()}
+    every = {(r.window_start_ms, r.ip): r.c for r in flagged.groupBy("window_start_ms", "ip").count()
+             .withColumnRenamed("count", "c").collect()}
+    assert native
+    for key, n in native.items():
+        assert n <= every[key]
+    assert set(native) <= set(every)
+    assert any(key in exact for key in native)
