@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,12 +101,17 @@ class TopicIngest:
             rows, rejects = rec.decode_text_records(batch)
             if self.prefix is not None:
                 rows = st.prefix_tag(rows, "value", self.prefix)
+            store.write_output("rows", batch_id, rows)
+            store.write_output("quarantine", batch_id, rejects)
         else:
-            classified = rec.classify_log_records(spread(batch))
-            rows = rec.with_event_time(rec.valid_log_rows(classified)).select(*rec.LOG_COLUMNS, "event_ts")
-            rejects = rec.rejected_log_rows(classified)
-        store.write_output("rows", batch_id, rows)
-        store.write_output("quarantine", batch_id, rejects)
+            # Both outputs come from one decode of the batch.
+            classified = rec.classify_log_records(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                rows = rec.with_event_time(rec.valid_log_rows(classified)).select(*rec.LOG_COLUMNS, "event_ts")
+                store.write_output("rows", batch_id, rows)
+                store.write_output("quarantine", batch_id, rec.rejected_log_rows(classified))
+            finally:
+                classified.unpersist()
         store.commit(batch_id)
 
     def rows(self) -> DataFrame:
