@@ -97,7 +97,7 @@ def iterate(
     out_dir: str,
     max_rounds: int | None = None,
     first_pass_rounds: int = 64,
-    max_pass_rounds: int = 1024,
+    max_pass_rounds: int = 256,
     seq: str = "seq",
     value: str = "value",
 ) -> DataFrame:
