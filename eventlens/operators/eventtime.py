@@ -139,6 +139,10 @@ def partition_watermark(
     if splits_from is not None:
         split_source = splits_from.select(F.unix_millis(F.col(arrival)).alias(arrival_ms))
     bucketed = order_buckets(base, arrival_ms, n_buckets, splits_from=split_source)
+    # Hash-partitioning by bucket alone satisfies both windows below, the
+    # per-partition one on (partition, bucket) and the global one on bucket,
+    # so the rows are shuffled once for both.
+    bucketed = bucketed.repartition(BUCKET)
     order = [F.col(arrival_ms), F.col(partition), F.col(offset)]
 
     with_prev = running_aggregate(
