@@ -29,6 +29,7 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._committed: list[int] | None = None
 
     def _read(self, path: str, schema: str | None = None) -> DataFrame | None:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -38,10 +39,12 @@ class BatchStore:
             return None
 
     def committed(self) -> list[int]:
-        commits = self._read(f"{self.root}/commits", "done boolean, batch_id long")
-        if commits is None:
-            return []
-        return sorted({r[0] for r in commits.select("batch_id").distinct().collect()})
+        """Committed batch ids; read from storage once, then kept up to date by :meth:`commit`."""
+        if self._committed is None:
+            commits = self._read(f"{self.root}/commits", "done boolean, batch_id long")
+            found = [] if commits is None else [r[0] for r in commits.select("batch_id").distinct().collect()]
+            self._committed = sorted(found)
+        return list(self._committed)
 
     def previous(self, batch_id: int) -> int | None:
         earlier = [b for b in self.committed() if b < batch_id]
@@ -62,6 +65,8 @@ class BatchStore:
     def commit(self, batch_id: int) -> None:
         marker = self.spark.createDataFrame([(True,)], "done boolean")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/batch_id={batch_id}")
+        if self._committed is not None and batch_id not in self._committed:
+            self._committed = sorted([*self._committed, batch_id])
 
     def output(self, name: str, schema: str) -> DataFrame:
         """All committed rows of output ``name`` (without the batch column)."""

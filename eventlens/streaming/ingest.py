@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +92,7 @@ class TopicIngest:
     kind: str = "text"
     prefix: str | None = None
 
-    @property
+    @cached_property
     def store(self) -> BatchStore:
         return BatchStore(self.spark, self.root)
 

@@ -23,6 +23,7 @@ late rows and the quarantine (a fan-out from one read of each batch).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,7 @@ class LogWindowStream:
     write_decoded: bool = False
     write_late: bool = False
 
-    @property
+    @cached_property
     def store(self) -> BatchStore:
         return BatchStore(self.spark, self.root)
 

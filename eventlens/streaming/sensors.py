@@ -14,7 +14,9 @@ listing.  Emitted summaries are never revised.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ class SensorWindowStream:
     allowed_lateness_ms: int = 0
     key: str = "a"
 
-    @property
+    @cached_property
     def store(self) -> BatchStore:
         return BatchStore(self.spark, self.root)
 
@@ -54,31 +56,42 @@ class SensorWindowStream:
         pending = store.read_state("items", prev, ITEMS_SCHEMA)
 
         store.write_output("quarantine", batch_id, st.epoch_text_rejects(lines))
-        readings = st.epoch_text_to_reading(lines, key=self.key)
+        readings = st.epoch_text_to_reading(lines, key=self.key).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._fold(store, batch_id, readings, seed, pending)
+        finally:
+            readings.unpersist()
+        store.commit(batch_id)
+
+    def _fold(self, store: BatchStore, batch_id: int, readings: DataFrame, seed: int | None, pending: DataFrame) -> None:
         wm = global_watermark(
             readings, order="seq", ms="occurTime", delay_ms=self.delay_ms, bias_ms=self.bias_ms, seed_ms=seed
         )
         flagged = assign_tumbling_window(wm, "occurTime", self.window_ms).withColumn(
             "is_late", late_flag("window_start_ms", "watermark_ms", self.window_ms, self.allowed_lateness_ms)
         )
-        late = flagged.where(F.col("is_late")).select("seq", "id", "count", "occurTime", F.lit("late-data").alias("tag"))
-        store.write_output("late", batch_id, late)
-
-        batch_max = readings.agg(F.max("occurTime")).first()[0]
-        top = max((v for v in (seed, batch_max) if v is not None), default=None)
-        items = pending.unionByName(flagged.where(~F.col("is_late")).select("window_start_ms", "seq", "occurTime"))
-        if top is None:
-            closed_cond = F.lit(False)
-        else:
-            watermark = top - self.delay_ms - self.bias_ms
-            closed_cond = F.col("window_start_ms") + F.lit(self.window_ms - 1 + self.allowed_lateness_ms) <= F.lit(
-                watermark
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            late = flagged.where(F.col("is_late")).select(
+                "seq", "id", "count", "occurTime", F.lit("late-data").alias("tag")
             )
-        closed = items.where(closed_cond).withColumn("id", F.lit(self.key))
-        store.write_output("summaries", batch_id, window_listing(closed, size_ms=self.window_ms))
-        store.write_state("items", batch_id, items.where(~closed_cond))
-        store.write_state("seed", batch_id, self.spark.createDataFrame([(top,)], SEED_SCHEMA))
-        store.commit(batch_id)
+            store.write_output("late", batch_id, late)
+            batch_max = readings.agg(F.max("occurTime")).first()[0]
+            top = max((v for v in (seed, batch_max) if v is not None), default=None)
+            items = pending.unionByName(flagged.where(~F.col("is_late")).select("window_start_ms", "seq", "occurTime"))
+            if top is None:
+                closed_cond = F.lit(False)
+            else:
+                watermark = top - self.delay_ms - self.bias_ms
+                closed_cond = F.col("window_start_ms") + F.lit(
+                    self.window_ms - 1 + self.allowed_lateness_ms
+                ) <= F.lit(watermark)
+            closed = items.where(closed_cond).withColumn("id", F.lit(self.key))
+            store.write_output("summaries", batch_id, window_listing(closed, size_ms=self.window_ms))
+            store.write_state("items", batch_id, items.where(~closed_cond))
+            store.write_state("seed", batch_id, self.spark.createDataFrame([(top,)], SEED_SCHEMA))
+        finally:
+            flagged.unpersist()
 
     def summaries(self) -> DataFrame:
         return self.store.output("summaries", SUMMARY_SCHEMA)
