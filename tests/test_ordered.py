@@ -58,3 +58,17 @@ def test_global_watermark_ignores_ties(spark):
     df = spark.createDataFrame(rows, "o long, t long")
     got = {(r.o, r.t): r.watermark_ms for r in global_watermark(df, order="o", ms="t", delay_ms=5, n_buckets=3).collect()}
     assert got == {(1, 10): None, (2, 50): 5, (2, 70): 5, (3, 5): 65, (4, 80): 65}
+
+
+def test_hot_key_is_spread_over_buckets(spark):
+    rows = _rows(6000, seed=3)
+    df = spark.createDataFrame(rows, "seq long, key string, value int")
+    b = order_buckets(df, "seq", 12)
+    per_part = b.groupBy("key", BUCKET).count()
+    hot_rows = sum(1 for r in rows if r[1] == "hot")
+    biggest = per_part.agg(F.max("count")).first()[0]
+    # The hot key holds about a third of the rows; no window partition holds more
+    # than about a twelfth of it (twice that, to allow for quantile error).
+    assert hot_rows > 1800
+    assert biggest <= 2 * hot_rows / 12
+    assert per_part.where(F.col("key") == "hot").count() >= 10
