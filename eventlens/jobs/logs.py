@@ -188,7 +188,7 @@ def partition_low_watermark(spark: SparkSession, tables_dir: str, delay_ms: int
         "partition",
         F.coalesce("valid_rows", F.lit(0)).cast("long").alias("valid_rows"),
         "max_occur_ms",
-        (F.col("max_occur_ms") - F.lit(delay_ms)).alias("watermark_ms"),
+        F.try_subtract(F.col("max_occur_ms"), F.lit(delay_ms).cast("long")).alias("watermark_ms"),
     )
     # The listed partitions form a small fixed table, so one window over it is cheap.
     everything = Window.partitionBy()

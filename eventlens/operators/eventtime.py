@@ -44,10 +44,16 @@ MIN_LONG = -(2**63)
 
 
 def window_start(ms: Column | str, size_ms: int, offset_ms: int = 0) -> Column:
+    """Start of the tumbling window holding ``ms``; null where it leaves the 64-bit range."""
     t = F.col(ms) if isinstance(ms, str) else ms
-    if offset_ms:
-        return t - F.pmod(t - F.lit(offset_ms), F.lit(size_ms))
-    return t - F.pmod(t, F.lit(size_ms))
+    shifted = F.try_subtract(t, F.lit(offset_ms).cast("long")) if offset_ms else t
+    return F.try_subtract(t, F.pmod(shifted, F.lit(size_ms).cast("long")))
+
+
+def window_end(start: Column | str, size_ms: int) -> Column:
+    """End of the window starting at ``start``; null where it leaves the 64-bit range."""
+    s = F.col(start) if isinstance(start, str) else start
+    return F.try_add(s, F.lit(size_ms).cast("long"))
 
 
 def assign_tumbling_window(
@@ -58,7 +64,7 @@ def assign_tumbling_window(
         raise ValueError("offset must satisfy 0 <= offset < size")
     start = window_start(ms, size_ms, offset_ms)
     return rows.withColumn("window_start_ms", start).withColumn(
-        "window_end_ms", F.col("window_start_ms") + F.lit(size_ms)
+        "window_end_ms", window_end("window_start_ms", size_ms)
     )
 
 
@@ -92,7 +98,9 @@ def global_watermark(
         strictly_before=strict,
     )
     before = F.col("_max_before") if seed_ms is None else F.greatest(F.col("_max_before"), F.lit(seed_ms))
-    return with_max.withColumn(out, before - F.lit(delay_ms + bias_ms)).drop("_max_before", BUCKET)
+    return with_max.withColumn(out, F.try_subtract(before, F.lit(delay_ms + bias_ms).cast("long"))).drop(
+        "_max_before", BUCKET
+    )
 
 
 @dataclass
@@ -178,10 +186,10 @@ def partition_watermark(
     )
     final_floor = MIN_LONG if floor is None or not floor["n"] else int(floor["floor"])
     wm = F.least(F.col("_suffix_min"), F.lit(final_floor))
-    result = with_suffix.withColumn(out, F.when(wm != F.lit(MIN_LONG), wm - F.lit(delay_ms))).drop(
+    result = with_suffix.withColumn(out, F.when(wm != F.lit(MIN_LONG), F.try_subtract(wm, F.lit(delay_ms).cast("long")))).drop(
         "_suffix_min", "_prev_max", "_listed", "_seed", arrival_ms, BUCKET
     )
-    final_wm = None if final_floor == MIN_LONG else final_floor - delay_ms
+    final_wm = None if final_floor == MIN_LONG or final_floor - delay_ms < MIN_LONG else final_floor - delay_ms
     maxima = per_partition.select(F.col(partition).alias("partition"), F.col("_final_max").alias("max_ms"))
     return PartitionWatermark(result, final_wm, maxima)
 
@@ -195,7 +203,9 @@ def late_flag(
     """True when the row's window had closed before the row arrived; false without a watermark."""
     s = F.col(window_start_ms) if isinstance(window_start_ms, str) else window_start_ms
     w = F.col(watermark_ms) if isinstance(watermark_ms, str) else watermark_ms
-    return F.coalesce(s + F.lit(size_ms - 1 + allowed_lateness_ms) <= w, F.lit(False))
+    # s + K <= w written as s <= w - K; below the 64-bit range nothing is late.
+    bound = F.try_subtract(w, F.lit(size_ms - 1 + allowed_lateness_ms).cast("long"))
+    return F.coalesce(s <= bound, F.lit(False))
 
 
 def closed_flag(window_start_ms: Column | str, final_watermark_ms: int | None, size_ms: int, allowed_lateness_ms: int = 0) -> Column:
@@ -203,4 +213,7 @@ def closed_flag(window_start_ms: Column | str, final_watermark_ms: int | None, s
     s = F.col(window_start_ms) if isinstance(window_start_ms, str) else window_start_ms
     if final_watermark_ms is None:
         return F.lit(False)
-    return s + F.lit(size_ms - 1 + allowed_lateness_ms) <= F.lit(final_watermark_ms)
+    bound = final_watermark_ms - (size_ms - 1 + allowed_lateness_ms)
+    if bound < MIN_LONG:
+        return F.lit(False)
+    return F.coalesce(s <= F.lit(bound), F.lit(False))

@@ -65,7 +65,7 @@ def countdown(seeds: DataFrame, seq: str = "seq", value: str = "value") -> DataF
     s = seeds.where(v.isNotNull()).select(F.col(seq).alias("seq"), v.alias("_v"))
     rounds = F.when(F.col("_v") > 0, F.col("_v")).otherwise(F.lit(1).cast("long"))
     expanded = _expand_rounds(s, rounds)
-    out = F.col("_v") - F.col("round")
+    out = F.try_subtract(F.col("_v"), F.col("round"))
     return expanded.select("seq", "round", out.alias("value"), (out <= 0).alias("is_exit"))
 
 

@@ -103,7 +103,7 @@ def arrival_delay_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame
     accuracy 10000 keeps every rank within 1/10000 of the count, well inside a
     1% rank error, and merges map-side so a hot partition is no bottleneck.
     """
-    delay = (F.unix_millis("arrival") - F.col("occur_ms")).alias("delay_ms")
+    delay = F.try_subtract(F.unix_millis("arrival"), F.col("occur_ms")).alias("delay_ms")
     d = rows.select("partition", delay)
     pct = F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy)
     return d.groupBy("partition").agg(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.eventtime import window_end
+
 ACTIVITY_COLUMNS = ["window_start_ms", "window_end_ms", "ip", "name", "last_occur_ms", "event_count"]
 
 
@@ -27,7 +29,7 @@ def window_activity(rows: DataFrame, size_ms: int) -> DataFrame:
         F.max("occur_ms").alias("last_occur_ms"), F.count(F.lit(1)).alias("event_count")
     ).select(
         "window_start_ms",
-        (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+        window_end("window_start_ms", size_ms).alias("window_end_ms"),
         "ip",
         "name",
         "last_occur_ms",
@@ -41,7 +43,7 @@ def window_key_count(rows: DataFrame, size_ms: int) -> DataFrame:
         F.count(F.lit(1)).alias("event_count")
     ).select(
         "window_start_ms",
-        (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+        window_end("window_start_ms", size_ms).alias("window_end_ms"),
         "log_key",
         "event_count",
     )
@@ -86,7 +88,7 @@ def window_listing(
     times = F.transform(F.col("_items"), lambda x: x["t"].cast("string"))
     return grouped.select(
         "window_start_ms",
-        (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+        window_end("window_start_ms", size_ms).alias("window_end_ms"),
         F.concat(F.lit("["), F.col(key), F.lit("]-"), F.array_join(times, "-")).alias("id"),
         F.size("_items").cast("int").alias("count"),
         F.lit(0).cast("long").alias("occurTime"),

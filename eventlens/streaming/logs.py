@@ -30,7 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import records as rec
-from eventlens.operators.eventtime import assign_tumbling_window, late_flag, partition_watermark
+from eventlens.operators.eventtime import (
+    assign_tumbling_window,
+    closed_flag,
+    late_flag,
+    partition_watermark,
+    window_end,
+)
 from eventlens.operators.windows import ACTIVITY_COLUMNS
 from eventlens.plans.partitioning import spread
 from eventlens.streaming.batches import BatchStore
@@ -121,16 +127,15 @@ class LogWindowStream:
             .groupBy("window_start_ms", "ip", "name")
             .agg(F.max("last_occur_ms").alias("last_occur_ms"), F.sum("event_count").alias("event_count"))
         )
-        threshold = self.window_ms - 1 + self.allowed_lateness_ms
         if final is None:
             closed_cond = F.lit(False)
         else:
-            closed_cond = F.col("window_start_ms") + F.lit(threshold) <= F.lit(final)
+            closed_cond = closed_flag("window_start_ms", final, self.window_ms, self.allowed_lateness_ms)
         merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             closed = merged.where(closed_cond).select(
                 "window_start_ms",
-                (F.col("window_start_ms") + F.lit(self.window_ms)).alias("window_end_ms"),
+                window_end("window_start_ms", self.window_ms).alias("window_end_ms"),
                 "ip",
                 "name",
                 "last_occur_ms",

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import stateless as st
-from eventlens.operators.eventtime import assign_tumbling_window, global_watermark, late_flag
+from eventlens.operators.eventtime import assign_tumbling_window, closed_flag, global_watermark, late_flag
 from eventlens.operators.windows import window_listing
 from eventlens.streaming.batches import BatchStore
 
@@ -79,13 +79,8 @@ class SensorWindowStream:
             batch_max = readings.agg(F.max("occurTime")).first()[0]
             top = max((v for v in (seed, batch_max) if v is not None), default=None)
             items = pending.unionByName(flagged.where(~F.col("is_late")).select("window_start_ms", "seq", "occurTime"))
-            if top is None:
-                closed_cond = F.lit(False)
-            else:
-                watermark = top - self.delay_ms - self.bias_ms
-                closed_cond = F.col("window_start_ms") + F.lit(
-                    self.window_ms - 1 + self.allowed_lateness_ms
-                ) <= F.lit(watermark)
+            watermark = None if top is None else top - self.delay_ms - self.bias_ms
+            closed_cond = closed_flag("window_start_ms", watermark, self.window_ms, self.allowed_lateness_ms)
             closed = items.where(closed_cond).withColumn("id", F.lit(self.key))
             store.write_output("summaries", batch_id, window_listing(closed, size_ms=self.window_ms))
             store.write_state("items", batch_id, items.where(~closed_cond))

@@ -94,3 +94,19 @@ def test_silent_listed_partition_holds_everything(spark):
     wm = partition_watermark(df, parts, delay_ms=0, n_buckets=3)
     assert wm.final_watermark_ms is None
     assert wm.rows.where(F.col("watermark_ms").isNotNull()).count() == 0
+
+
+def test_extreme_event_times_do_not_fail_the_job(spark):
+    top, bottom = 2**63 - 1, -(2**63)
+    rows = [(0, 0, T0, "a", "n", 1000), (0, 1, T0 + dt.timedelta(seconds=1), "a", "n", top),
+            (0, 2, T0 + dt.timedelta(seconds=2), "a", "n", bottom), (0, 3, T0 + dt.timedelta(seconds=3), "a", "n", 5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    wm = partition_watermark(df, spark.createDataFrame([(0,)], "partition int"), delay_ms=600_000, n_buckets=2)
+    flagged = assign_tumbling_window(wm.rows, "occur_ms", 7_200_000).withColumn(
+        "is_late", late_flag("window_start_ms", "watermark_ms", 7_200_000)
+    ).withColumn("window_closed", closed_flag("window_start_ms", wm.final_watermark_ms, 7_200_000))
+    got = {r.offset: (r.window_end_ms, r.is_late) for r in flagged.collect()}
+    assert got[1][0] is None  # the window of the greatest time ends beyond 64 bits
+    assert got[0] == (7_200_000, False)
+    assert got[3][1] is True  # the window [0, 7200000) closed when the greatest time arrived
+    closed_window_activity(flagged).collect()
