@@ -178,3 +178,55 @@ def test_native_watermark_stream_lies_between_exact_and_all_rows(spark):
         assert n <= every[key]
     assert set(native) <= set(every)
     assert any(key in exact for key in native)
+
+
+def test_batch_failing_before_commit_is_redone_exactly_once(spark):
+    from pyspark.sql import functions as F
+
+    from eventlens.streaming.runs import run_until_caught_up
+    from eventlens.streaming.sensors import SensorWindowStream
+
+    class FailsOnce(SensorWindowStream):
+        """Crashes after writing batch 1's outputs, before its commit marker."""
+
+        def __call__(self, lines, batch_id):
+            if batch_id == 1:
+                original = self.store.commit
+
+                def crash(_batch_id):
+                    raise RuntimeError("injected failure after the outputs were written")
+
+                self.store.commit = crash
+                try:
+                    super().__call__(lines, batch_id)
+                finally:
+                    self.store.commit = original
+            else:
+                super().__call__(lines, batch_id)
+
+    values = [str(v) for v in (1000, 2000, 3000, 100, 4000, 4999, 5999, 200, 90000, 92000)]
+    work = tempfile.mkdtemp()
+    schema = pa.schema([("seq", pa.int64()), ("value", pa.string()), ("received_at", pa.timestamp("us", tz="UTC"))])
+    for j, part in enumerate(_chunks(list(enumerate(values)), [3, 6])):
+        _drop(f"{work}/in", "lines", pa.table([[s for s, _ in part], [v for _, v in part], [T0] * len(part)],
+                                              schema=schema), j)
+
+    def start(processor):
+        lines = (spark.readStream.schema("seq long, value string, received_at timestamp")
+                 .option("maxFilesPerTrigger", "1").parquet(f"{work}/in").select("seq", "value"))
+        return run_until_caught_up(
+            lines.writeStream.foreachBatch(processor).option("checkpointLocation", f"{work}/checkpoint")
+        )
+
+    try:
+        start(FailsOnce(spark, f"{work}/batches"))
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the injected failure did not stop the query")
+    resumed = SensorWindowStream(spark, f"{work}/batches")
+    start(resumed)
+    unbroken = streams.sensor_window_stream(spark, f"{work}/in", tempfile.mkdtemp(), file_glob=None)
+    assert sorted(map(tuple, resumed.summaries().collect())) == sorted(map(tuple, unbroken.summaries().collect()))
+    assert sorted(map(tuple, resumed.late().collect())) == sorted(map(tuple, unbroken.late().collect()))
+    assert resumed.summaries().groupBy("window_start_ms").count().where(F.col("count") > 1).count() == 0
