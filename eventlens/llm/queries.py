@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontaminate, quality
+from eventlens.llm import decontaminate, packing, quality, token_blocks, warc
+from eventlens.llm.storage import keep
 from eventlens.plans.partitioning import spread
+from eventlens.session import run_dir
 from eventlens.sources.tables import read_table
 
+#: Ends each document's token ids.
+END_ID = 2
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def _documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "documents").select(*columns))
@@ -31,3 +42,22 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and the adaptive verdict of every document."""
     judged = quality.judge_quality(_documents(spark, tables_dir, "doc_id", "text", "lang", "source"))
     return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept", "failed_rules")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences of four permitted lengths."""
+    return packing.pack_documents(_documents(spark, tables_dir, "doc_id", "text"), tokenizer_file())
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' token ids, written to block files and read back."""
+    documents = _documents(spark, tables_dir, "doc_id", "text")
+    manifest = token_blocks.write_token_files(documents, run_dir(spark, "token-files"), tokenizer_file(), END_ID)
+    return token_blocks.read_token_files(manifest, with_ids=False).drop("ids")
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to a deduplicated web archive and read back."""
+    pages = spread(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    manifest = keep(warc.write_archive(pages, run_dir(spark, "web-archive")), "archive-manifest")
+    return warc.read_archive(manifest, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
