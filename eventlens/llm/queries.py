@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontaminate, packing, quality, token_blocks, warc
+from eventlens.llm import decontaminate, language_id, packing, quality, token_blocks, warc
 from eventlens.llm.storage import keep
 from eventlens.plans.partitioning import spread
 from eventlens.session import run_dir
@@ -61,3 +61,12 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = spread(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     manifest = keep(warc.write_archive(pages, run_dir(spark, "web-archive")), "archive-manifest")
     return warc.read_archive(manifest, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labelled = read_table(spark, tables_dir, "documents").filter(~held_out).select("doc_id", "text", "lang")
+    model = language_id.fit(labelled, tokenizer_file("piece_bpe_32k.model"))
+    found = language_id.identify_languages(_documents(spark, tables_dir, "doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
