@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontaminate, language_id, packing, quality, token_blocks, warc
+from eventlens.llm import decontaminate, language_id, packing, quality, secrets, substrings, token_blocks, warc
 from eventlens.llm.storage import keep
 from eventlens.plans.partitioning import spread
 from eventlens.session import run_dir
@@ -70,3 +70,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.fit(labelled, tokenizer_file("piece_bpe_32k.model"))
     found = language_id.identify_languages(_documents(spark, tables_dir, "doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages that occur elsewhere, and what is left."""
+    kept = substrings.remove_repeated_passages(_documents(spark, tables_dir, "doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate for a leaked credential in the documents, with the forest's verdict; values are shortened."""
+    documents = read_table(spark, tables_dir, "documents").select(F.col("doc_id").alias("document_key"), "text")
+    found = secrets.scan_secrets(documents)
+    return found.select(F.col("document_key").alias("doc_id"), "place", F.substring("value", 1, 4).alias("value_start"), *secrets.FEATURES, "score", "is_secret")
