@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontaminate, language_id, packing, quality, secrets, substrings, token_blocks, warc
+from eventlens.llm import decontaminate, language_id, near_duplicates, packing, quality, secrets, substrings, token_blocks, warc
 from eventlens.llm.storage import keep
 from eventlens.plans.partitioning import spread
 from eventlens.session import run_dir
@@ -83,3 +83,8 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select(F.col("doc_id").alias("document_key"), "text")
     found = secrets.scan_secrets(documents)
     return found.select(F.col("document_key").alias("doc_id"), "place", F.substring("value", 1, 4).alias("value_start"), *secrets.FEATURES, "score", "is_secret")
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class and the number of links of every document."""
+    return near_duplicates.join_near_duplicates(_documents(spark, tables_dir, "doc_id", "text"))
