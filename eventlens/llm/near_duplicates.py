@@ -3,8 +3,8 @@
 Documents with equal sets form one node.  A sketch of ``BINS`` sampled tokens
 stands for each node.  Chosen paths then find candidates: every node samples a
 few of its tokens, by a hash that all nodes share, and goes down one path for
-each; paths that still hold many nodes split again on further tokens, and the
-others are compared by brute force.  Each run uses other hashes, and runs repeat
+each; paths that still hold many nodes split again on further tokens until they
+are small or hold near copies only, and are then compared by brute force.  Each run uses other hashes, and runs repeat
 until a pair at the threshold has been together with the target probability.
 
 Candidates that hang together are then compared exactly, set by set, in blocks
@@ -145,7 +145,7 @@ def find_candidates(nodes: DataFrame, threshold: float, recall: float) -> DataFr
             for a in range(0, len(batch), 4096):
                 part = batch.slice(a, 4096)
                 row, path = choose_paths(part["path"].to_numpy().view(np.uint64), _matrix(part["sketch"], np.uint32))
-                yield pa.RecordBatch.from_arrays([part["node"].take(pa.array(row)), pa.array(path.view(np.int64))], ["node", "path"])
+                yield pa.RecordBatch.from_arrays([part["node"].take(pa.array(row)), pa.array(path.view(np.int64)), part["size"].take(pa.array(row))], ["node", "path", "from_size"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
@@ -158,19 +158,21 @@ def find_candidates(nodes: DataFrame, threshold: float, recall: float) -> DataFr
     edges, missed, run = None, 1.0, 0
     while missed > 1 - recall:
         run += 1
-        rows, depth = nodes.select("node", "sketch", F.lit(run).cast("long").alias("path")), 0
+        rows, depth = nodes.select("node", "sketch", F.lit(run).cast("long").alias("path"), F.lit(None).cast("long").alias("size")), 0
         while rows is not None:
             depth += 1
-            paths = keep(rows.mapInArrow(go_on, "node long, path long"), "chosen-paths")
+            paths = keep(rows.mapInArrow(go_on, "node long, path long, from_size long"), "chosen-paths")
             sizes = paths.groupBy("path").agg(F.count("*").alias("size")).filter("size > 1")
             paths = paths.join(sizes, "path")
-            small = F.lit(depth == DEPTH) | (F.col("size") <= SMALL)
+            # If most nodes took the same way again they are near copies, which no split parts.
+            together_still = F.coalesce(2 * F.col("size") > F.col("from_size"), F.lit(False))
+            small = F.lit(depth == DEPTH) | (F.col("size") <= SMALL) | together_still
             ready = _in_blocks(paths.filter(small).withColumn("blocks", F.ceil(F.col("size") / SMALL)), "path", "blocks", "node")
             ready = ready.join(nodes.select("node", "brief"), "node").select("block", "node", "brief")
             found = keep(ready.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long").distinct(), "alike-sketches")
             edges = found if edges is None else edges.unionByName(found)
             large = paths.filter(~small)
-            rows = None if large.isEmpty() else large.join(nodes.select("node", "sketch"), "node").select("node", "sketch", "path")
+            rows = None if large.isEmpty() else large.join(nodes.select("node", "sketch"), "node").select("node", "sketch", "path", "size")
         missed *= 1 - together**depth
     return edges
 
