@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontaminate, language_id, near_duplicates, packing, quality, secrets, substrings, token_blocks, warc
+from eventlens.llm import decontaminate, language_id, language_model, near_duplicates, packing, quality, secrets, substrings, token_blocks, warc
 from eventlens.llm.storage import keep
 from eventlens.plans.partitioning import spread
 from eventlens.session import run_dir
@@ -88,3 +88,10 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class and the number of links of every document."""
     return near_duplicates.join_near_duplicates(_documents(spark, tables_dir, "doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probabilities of every document, learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    training = _documents(spark, tables_dir, "doc_id", "text").filter(~held_out)
+    return language_model.score_documents(_documents(spark, tables_dir, "doc_id", "text").withColumn("held_out", held_out), training)
