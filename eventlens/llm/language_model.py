@@ -59,6 +59,12 @@ class RecurrentModel:
         self.weights = {k: rng.normal(0, 0.1, v).astype(np.float32) for k, v in shapes.items()}
         self.weights |= {"class_bias": np.zeros(CLASSES, np.float32), "word_bias": np.zeros((CLASSES, CLASSES), np.float32)}
 
+    def start_from(self, counts: np.ndarray) -> None:
+        """Set the biases so that, before fitting, words have the shares of ``counts`` (one more each)."""
+        table = counts.reshape(CLASSES, CLASSES) + 1.0
+        self.weights["class_bias"] = np.log(table.sum(1) / table.sum()).astype(np.float32)
+        self.weights["word_bias"] = np.log(table / table.sum(1, keepdims=True)).astype(np.float32)
+
     def read(self, ids: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
         """States after each row of ``ids`` (steps, texts), and what backpropagation needs."""
         inputs, recurrent = self.weights["inputs"], self.weights["state"]
@@ -204,6 +210,10 @@ def fit(documents: DataFrame, sample: int = SAMPLE) -> tuple[DataFrame, CorpusMo
     rare = max(1, outside - n[numbers == VOCABULARY - 1].sum()) / (outside + 1)
     model = CorpusModel(words[order], n[order], numbers[order], np.log10(np.maximum(n[order], 1) / (outside + 1)), math.log10(rare), np.zeros(257), RecurrentModel())
 
+    own = np.bincount(numbers, n, VOCABULARY)
+    own[-1] = outside
+    model.recurrent.start_from(own)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text.runs(batches):
             w, h, first = _tokens(run["text"])
