@@ -14,8 +14,7 @@ Valid payloads get ``ip`` and ``name`` (the JSON string values exactly as
 sent, null when missing, null or not a string) and ``occur_ms``.
 
 JSON is parsed with Spark's strict parser (``try_parse_json``), which rejects
-single quotes, ``NaN``, comments, leading zeros, raw control characters and
-duplicate keys.  That parser stops after the first complete value, so the text
+single quotes, ``NaN``, comments, leading zeros and raw control characters.  That parser stops after the first complete value, so the text
 is parsed wrapped in ``[...]`` and must give a one-element array: content
 after the object then either breaks the array or adds elements, unless it
 starts with ``]``.  Texts that contain a ``]`` are therefore parsed once more
@@ -47,6 +46,8 @@ def decode_log_payload(df: DataFrame, value: str = "value") -> DataFrame:
     in their own projections and referenced by name afterwards, so each
     payload is parsed once per wrapper however often the result is used.
     """
+    # A repeated extra field is no fault; of a repeated field, the last counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(value)
     text = raw.cast("string")
     parsed = df.select(

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of decimal digits (leading zeros allowed).
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # The same, with optional spaces around it.
-PADDED_SIGNED_DIGITS = r"^ *[+-]?[0-9]+ *$"
+PADDED_SIGNED_DIGITS = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,7 +47,7 @@ def split_dropping_trailing_empty(text: Column | str, sep: str = ",") -> Column:
     return (
         F.when(t.isNull(), F.lit(None))
         .when(t == "", F.array(F.lit("")))
-        .when(t.rlike(f"^(?:{esc})+$"), F.array().cast("array<string>"))
+        .when(t.rlike(f"^(?:{esc})+\\z"), F.array().cast("array<string>"))
         .otherwise(F.split(F.regexp_replace(t, f"(?:{esc})+\\z", ""), esc, -1))
     )
 

@@ -221,7 +221,9 @@ def merge_new_records(spark: SparkSession, table: str, records: DataFrame) -> Da
     try:
         existing = spark.read.parquet(table).select(*RECORD_KEY)
         fresh = incoming.join(existing, RECORD_KEY, "left_anti").select(*records.columns)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         fresh = incoming  # first run: the table does not exist yet
     fresh.write.mode("append").parquet(table)
     return spark.read.parquet(table)
@@ -231,7 +233,6 @@ def log_dedup_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed log records merged into a clean table, each record once."""
     table = f"{run_dir(spark, 'log_dedup_landing')}/records"
     records = read_landed(spark, table_path(tables_dir, "log_messages"))
-    merge_new_records(spark, table, records)
     return merge_new_records(spark, table, records)
 
 
@@ -242,12 +243,14 @@ def log_window_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: per ip, name and closed 2-hour window, on-time count and latest time.
 
     Late rows are dropped; each closed window is written once to a results
-    table, which is returned.
+    table, which is returned.  Undecodable records are written to a quarantine
+    beside it, with their reasons.
     """
     topic = LogTopic(spark, tables_dir)
     flagged, _ = topic.flagged()
-    result = closed_window_activity(flagged)
-    return write_parquet(result, f"{run_dir(spark, 'log_window_activity')}/windows")
+    out = run_dir(spark, "log_window_activity")
+    write_parquet(topic.rejected, f"{out}/quarantine")
+    return write_parquet(closed_window_activity(flagged), f"{out}/windows")
 
 
 def closed_window_emit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,7 +324,9 @@ def upsert_windows(spark: SparkSession, table: str, updates: DataFrame) -> DataF
     try:
         all_versions = spark.read.parquet(table)
         current = all_versions.agg(F.max("version")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         current = None
     if current is None:
         merged, version = updates, 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.text import parse_long
 from eventlens.operators import stateless as st
 from eventlens.operators.eventtime import assign_tumbling_window, global_watermark, late_flag
 from eventlens.operators.windows import window_listing
@@ -65,12 +66,17 @@ def _summary_and_late(spark: SparkSession, tables_dir: str, bias_ms: int, job: s
     late = write_parquet(
         flagged.where(F.col("is_late")).select(*READING_COLUMNS, F.lit("late-data").alias("tag")), f"{out}/late"
     )
+    lines = read_table(spark, tables_dir, "reading_lines")
+    write_parquet(lines.where(parse_long("value").isNull()), f"{out}/quarantine")
     summary = window_listing(flagged.where(~F.col("is_late")), size_ms=WINDOW_MS)
     return summary, late
 
 
 def sensor_window_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """On-time readings per 2-second window as ``[a]-t1-t2...`` with a count; late readings written aside."""
+    """On-time readings per 2-second window as ``[a]-t1-t2...`` with a count.
+
+    Late readings and lines that aren't integers are written aside.
+    """
     summary, _ = _summary_and_late(spark, tables_dir, 1, "sensor_window_summary")
     return summary
 

@@ -36,9 +36,11 @@ def _glob(table: str) -> str:
 
 
 def _stream_table(
-    spark: SparkSession, folder: str, table: str, file_glob: str | None, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, table: str, file_glob: str | None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
@@ -107,7 +109,7 @@ def log_window_stream(
     """
     use_utc(spark)
     out = out or run_dir(spark, "log_window_stream")
-    records = stream_landed(spark, folder, file_glob=file_glob, max_files_per_trigger=1)
+    records = stream_landed(spark, folder, file_glob=file_glob)
     records = records.where(F.col("topic") == "access-log")
     listed = topic_partitions(spark, partitions_path, "access-log")
     processor = LogWindowStream(spark, f"{out}/batches", listed, write_decoded=fanout, write_late=fanout)
@@ -155,7 +157,7 @@ def bounded_table_replay(
 
 def line_stream_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Lines of the text files dropped into ``folder``."""
-    return ingest.ingest_lines(spark, folder, f"{out}/rows", f"{out}/checkpoint", max_files_per_trigger=1)
+    return ingest.ingest_lines(spark, folder, f"{out}/rows", f"{out}/checkpoint")
 
 
 def retained_checkpoint_passthrough(spark: SparkSession, folder: str, out: str, every: str = "1 second") -> DataFrame:
@@ -206,7 +208,7 @@ def log_window_native_stream(
     """
     use_utc(spark)
     out = out or run_dir(spark, "log_window_native_stream")
-    records = stream_landed(spark, folder, file_glob=file_glob, max_files_per_trigger=1)
+    records = stream_landed(spark, folder, file_glob=file_glob)
     rows = rec.with_event_time(
         rec.valid_log_rows(rec.classify_log_records(records.where(F.col("topic") == "access-log")))
     )

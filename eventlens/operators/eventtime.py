@@ -136,8 +136,8 @@ def partition_watermark(
     time from rows before ``rows`` (earlier micro-batches).
     """
     listed = listed_partitions.select(F.col("partition").alias(partition)).distinct().withColumn("_listed", F.lit(True))
-    arrival_ms = "_arrival_ms"
-    base = rows.join(listed, partition, "left").withColumn(arrival_ms, F.unix_millis(F.col(arrival)))
+    arrival_us = "_arrival_us"
+    base = rows.join(listed, partition, "left").withColumn(arrival_us, F.unix_micros(F.col(arrival)))
     if initial_max is not None:
         seeds = initial_max.select(F.col("partition").alias(partition), F.col("max_ms").alias("_seed"))
         base = base.join(seeds, partition, "left")
@@ -145,13 +145,13 @@ def partition_watermark(
         base = base.withColumn("_seed", F.lit(None).cast("long"))
     split_source = None
     if splits_from is not None:
-        split_source = splits_from.select(F.unix_millis(F.col(arrival)).alias(arrival_ms))
-    bucketed = order_buckets(base, arrival_ms, n_buckets, splits_from=split_source)
+        split_source = splits_from.select(F.unix_micros(F.col(arrival)).alias(arrival_us))
+    bucketed = order_buckets(base, arrival_us, n_buckets, splits_from=split_source)
     # Hash-partitioning by bucket alone satisfies both windows below, the
     # per-partition one on (partition, bucket) and the global one on bucket,
     # so the rows are shuffled once for both.
     bucketed = bucketed.repartition(BUCKET)
-    order = [F.col(arrival_ms), F.col(partition), F.col(offset)]
+    order = [F.col(arrival_us), F.col(partition), F.col(offset)]
 
     with_prev = running_aggregate(
         bucketed,
@@ -187,7 +187,7 @@ def partition_watermark(
     final_floor = MIN_LONG if floor is None or not floor["n"] else int(floor["floor"])
     wm = F.least(F.col("_suffix_min"), F.lit(final_floor))
     result = with_suffix.withColumn(out, F.when(wm != F.lit(MIN_LONG), F.try_subtract(wm, F.lit(delay_ms).cast("long")))).drop(
-        "_suffix_min", "_prev_max", "_listed", "_seed", arrival_ms, BUCKET
+        "_suffix_min", "_prev_max", "_listed", "_seed", arrival_us, BUCKET
     )
     final_wm = None if final_floor == MIN_LONG or final_floor - delay_ms < MIN_LONG else final_floor - delay_ms
     maxima = per_partition.select(F.col(partition).alias("partition"), F.col("_final_max").alias("max_ms"))

@@ -106,7 +106,8 @@ def iterate(
     Round ``k`` produces ``x_k = step(x_{k-1})`` (``x_0`` is the seed).  The row
     is ``fed_back`` while ``keep_going(x_k)``, ``exit`` for the first value that
     stops, and ``unfinished`` at ``max_rounds`` when it would still go on.
-    The step runs at least once.  Rows are written to ``out_dir`` partitioned
+    The step runs at least once,
+    and never after the row has exited.  Rows are written to ``out_dir`` partitioned
     by ``branch`` (``fed_back`` or ``exit``) as the loop runs.
 
     One pass runs up to ``k`` rounds per live row inside a single expression
@@ -128,7 +129,10 @@ def iterate(
         chain = F.aggregate(
             F.sequence(F.lit(1), F.lit(k)),
             F.array(F.col("x0")),
-            lambda acc, _i: F.concat(acc, F.array(step(F.element_at(acc, -1)))),
+            lambda acc, i: F.when(
+                (i == 1) | F.coalesce(keep_going(F.element_at(acc, -1)), F.lit(False)),
+                F.concat(acc, F.array(step(F.element_at(acc, -1)))),
+            ).otherwise(acc),
         )
         staged = live.select("seq", "base", F.slice(chain, 2, k).alias("_vals"))
         staged = staged.withColumn(

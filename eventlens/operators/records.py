@@ -9,6 +9,9 @@ from eventlens.functions.payload import decode_log_payload
 from eventlens.functions.text import is_utf8
 from eventlens.sources.kafka import RECORD_KEY, distinct_records
 
+#: Timestamps hold microseconds in 64 bits.
+TIMESTAMP_MS = (2**63 - 1) // 1000
+
 LOG_COLUMNS = ["partition", "offset", "arrival", "ip", "name", "occur_ms"]
 
 
@@ -52,8 +55,12 @@ def reject_summary(rejected: DataFrame) -> DataFrame:
 
 
 def with_event_time(rows: DataFrame, ms: str = "occur_ms", out: str = "event_ts") -> DataFrame:
-    """Attach the event time ``ms`` milliseconds after the epoch as a timestamp."""
-    return rows.withColumn(out, F.timestamp_millis(F.col(ms)))
+    """Attach the event time ``ms`` milliseconds after the epoch as a timestamp.
+
+    A time outside the timestamp range keeps its row, with a null timestamp.
+    """
+    inside = F.col(ms).between(-TIMESTAMP_MS, TIMESTAMP_MS)
+    return rows.withColumn(out, F.timestamp_millis(F.when(inside, F.col(ms))))
 
 
 def decode_text_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:

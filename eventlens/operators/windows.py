@@ -54,17 +54,18 @@ def key_count(rows: DataFrame) -> DataFrame:
     return rows.groupBy(joined_key("ip", "name").alias("log_key")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def window_distinct_ips(rows: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def window_distinct_ips(rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per ``(window_start_ms, name)``: exact rows and approximate distinct non-null ips.
 
-    A DataSketches HLL sketch per group (``2**lg_config_k`` buckets, about 1.6%
+    A DataSketches HLL sketch per group (``2**lg_config_k`` buckets, about 0.8%
     standard error at the default); it counts small sets exactly, and it
     merges map-side, so the cost does not depend on how many rows one ip
     sends.
     """
     agg = rows.groupBy("window_start_ms", "name").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_config_k)).alias("_approx"),
+        # The sketch skips empty texts, which count as an ip.
+        (F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_config_k)) + F.max(F.coalesce(F.col("ip") == "", F.lit(False)).cast("int"))).alias("_approx"),
     )
     return agg.select("window_start_ms", "name", "rows", F.least("_approx", "rows").alias("distinct_ips"))
 

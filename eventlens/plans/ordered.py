@@ -158,7 +158,10 @@ def running_aggregate(
         *[_AGG[how](F.col(f"_t_{name}")).over(carry_w).alias(f"_c_{name}") for name, (how, _) in aggregates.items()],
     )
 
-    joined = local.join(carry, on=part, how="left")
+    # Null-safe, so that the rows of a null key go on from bucket to bucket too.
+    carry = carry.withColumnsRenamed({c: f"_k_{c}" for c in part})
+    same = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in part]
+    joined = local.join(carry, on=same, how="left")
     result = joined.select(
         *[F.col(c) for c in df.columns],
         *[

@@ -18,6 +18,8 @@ once.  Readers only read committed batches.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +37,10 @@ class BatchStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
             return reader.parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     def committed(self) -> list[int]:
         """Committed batch ids; read from storage once, then kept up to date by :meth:`commit`."""
@@ -62,6 +66,15 @@ class BatchStore:
     def write_output(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/out/{name}/batch_id={batch_id}")
 
+    def first_start(self, now: dt.datetime) -> dt.datetime:
+        """``now`` on the job's first start, and that same time on every later one."""
+        schema = "started timestamp"
+        known = self._read(f"{self.root}/start", schema)
+        if known is None or known.isEmpty():
+            self.spark.createDataFrame([(now,)], schema).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/start")
+            known = self._read(f"{self.root}/start", schema)
+        return known.first()[0]
+
     def commit(self, batch_id: int) -> None:
         marker = self.spark.createDataFrame([(True,)], "done boolean")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/batch_id={batch_id}")

@@ -54,7 +54,7 @@ def passthrough_lines(
     cancelled, so a later run on the same folder resumes from it; a run with
     a new checkpoint folder reads every file again.
     """
-    lines = stream_lines(spark, folder, max_files_per_trigger=1)
+    lines = stream_lines(spark, folder)
     run_until_caught_up(file_sink(lines, sink, checkpoint), every=every)
     return spark.read.schema(LINE_SCHEMA).parquet(sink)
 
@@ -68,17 +68,6 @@ def replay_table(
     return spark.read.schema(schema).parquet(sink)
 
 
-def dedup_records(records: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop repeated landings of a record in a stream of landed records.
-
-    Copies are identical, so they share the arrival time; with a watermark on
-    arrival the dedup state of records older than ``delay`` is evicted (and
-    a copy landing more than ``delay`` behind the newest arrival is dropped).
-    A live Kafka source never repeats an offset, so it needs no dedup.
-    """
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-
-
 @dataclass
 class TopicIngest:
     """``foreachBatch`` processor writing decoded rows and a quarantine from one read.
@@ -96,8 +85,28 @@ class TopicIngest:
     def store(self) -> BatchStore:
         return BatchStore(self.spark, self.root)
 
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch without records that an earlier batch has landed, and note its own.
+
+        Copies of a record share its arrival time, so only keys of the batch's
+        own arrival range are compared, however late the copies land.
+        """
+        keys = ["topic", "partition", "offset", "timestamp"]
+        low, high = batch.agg(F.min("timestamp"), F.max("timestamp")).first()
+        seen = self.store.output("keys", "topic string, partition int, offset long, timestamp timestamp")
+        fresh = batch.join(seen.where(F.col("timestamp").between(F.lit(low), F.lit(high))), keys, "left_anti")
+        self.store.write_output("keys", batch_id, batch.select(*keys).distinct())
+        return fresh
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
+        batch = self.unseen(batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._write(store, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _write(self, store: BatchStore, batch: DataFrame, batch_id: int) -> None:
         if self.kind == "text":
             rows, rejects = rec.decode_text_records(batch)
             if self.prefix is not None:
@@ -130,20 +139,19 @@ def ingest_topic(
     processor: TopicIngest,
     checkpoint: str,
     start: str | dt.datetime = "earliest",
-    landed: bool = True,
 ) -> DataFrame:
     """Run a topic ingest from ``start`` (``earliest``, ``latest`` or a time) and return its rows.
 
     For landed record files the start is applied to the arrival time; the
     checkpoint keeps which files (or, for a live topic, which offsets) were
     read, so records before the start are never read again after a restart.
+    ``latest`` is fixed at the first start: a restart also reads what arrived
+    while the job was stopped.
     """
     if start == "latest":
-        start = dt.datetime.now(dt.timezone.utc)
+        start = processor.store.first_start(dt.datetime.now(dt.timezone.utc))
     if start != "earliest":
         records = records.where(F.col("timestamp") >= F.lit(start))
-    if landed:
-        records = dedup_records(records)
     writer = records.writeStream.foreachBatch(processor).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
     return processor.rows()

@@ -4,17 +4,20 @@
 partition and epoch, passes it every row of that partition and closes it.
 It writes the rows it received as one Parquet file named after the epoch and
 partition, through Arrow's file-system layer (local, HDFS or object stores).
-A retried epoch rewrites the same file, so every row is recorded exactly
-once even across failures and restarts.
+A retried task rewrites the same file.  An epoch that a restart redoes gets
+files of its own, and only the latest run of an epoch is read, so every row is
+recorded exactly once however the redone epoch is partitioned.
 """
 
 from __future__ import annotations
 
 import sys
+import time
 import uuid
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.streaming.runs import run_until_caught_up
@@ -27,41 +30,56 @@ MESSAGE_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField
 
 
 class RecordingWriter:
-    """Record ``(seq, message)`` of every row, one file per partition and epoch."""
+    """Record ``(seq, message)`` of every row, one file per run, epoch and partition."""
 
-    def __init__(self, folder: str, seq: str = "seq", message: str = "message") -> None:
+    CHUNK = 10_000
+
+    def __init__(self, folder: str, run: str, seq: str = "seq", message: str = "message") -> None:
         self.folder = folder.rstrip("/")
+        self.run = run
         self.seq = seq
         self.message = message
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        self.partition_id = partition_id
-        self.epoch_id = epoch_id
-        self.seqs: list[int] = []
-        self.messages: list[str] = []
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+
+        self.filesystem, root = pafs.FileSystem.from_uri(self.folder)
+        folder = f"{root}/epoch={epoch_id}/run={self.run}"
+        self.filesystem.create_dir(folder, recursive=True)
+        self.final = f"{folder}/part-{partition_id:05d}.parquet"
+        self.staging = f"{folder}/.part-{partition_id:05d}-{uuid.uuid4().hex}.tmp"
+        self.schema = pa.schema([("seq", pa.int64()), ("message", pa.string())])
+        self.file = pq.ParquetWriter(self.staging, self.schema, filesystem=self.filesystem)
+        self.rows: list[dict] = []
         return True
 
     def process(self, row) -> None:
-        self.seqs.append(row[self.seq])
-        self.messages.append(row[self.message])
+        self.rows.append({"seq": row[self.seq], "message": row[self.message]})
+        if len(self.rows) >= self.CHUNK:
+            self._flush()
 
-    def close(self, error) -> None:
-        if error is not None:
-            return
+    def _flush(self) -> None:
         import pyarrow as pa
-        import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
 
-        filesystem, root = pafs.FileSystem.from_uri(self.folder)
-        folder = f"{root}/epoch={self.epoch_id}"
-        filesystem.create_dir(folder, recursive=True)
-        final = f"{folder}/part-{self.partition_id:05d}.parquet"
-        staging = f"{folder}/.part-{self.partition_id:05d}-{uuid.uuid4().hex}.tmp"
-        table = pa.table(
-            {"seq": pa.array(self.seqs, pa.int64()), "message": pa.array(self.messages, pa.string())}
-        )
-        pq.write_table(table, staging, filesystem=filesystem)
-        filesystem.move(staging, final)
+        self.file.write_table(pa.Table.from_pylist(self.rows, self.schema))
+        self.rows = []
+
+    def close(self, error) -> None:
+        self._flush()
+        self.file.close()
+        if error is None:
+            self.filesystem.move(self.staging, self.final)
+
+
+def recorded(spark: SparkSession, folder: str) -> DataFrame:
+    """What the writers recorded: of an epoch that was redone, only the latest run."""
+    schema = T.StructType([*MESSAGE_SCHEMA, T.StructField("epoch", T.LongType()), T.StructField("run", T.StringType())])
+    rows = spark.read.schema(schema).parquet(folder)
+    latest = rows.groupBy(F.col("epoch").alias("of_epoch")).agg(F.max("run").alias("last_run"))
+    kept = rows.join(latest, (F.col("epoch") == F.col("of_epoch")) & (F.col("run") == F.col("last_run")), "left_semi")
+    return kept.select("seq", "message")
 
 
 def record_each(
@@ -71,6 +89,7 @@ def record_each(
 
     Returns what the writer recorded.
     """
-    writer = rows.writeStream.foreach(RecordingWriter(folder)).option("checkpointLocation", checkpoint)
+    run = f"r{time.time_ns():020d}"
+    writer = rows.writeStream.foreach(RecordingWriter(folder, run)).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
-    return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+    return recorded(spark, folder)
