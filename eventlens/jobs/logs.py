@@ -253,6 +253,20 @@ def log_window_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_parquet(closed_window_activity(flagged), f"{out}/windows")
 
 
+def log_surge_alerts(spark: SparkSession, tables_dir: str, history: int = 12, factor: int = 3) -> DataFrame:
+    """Client ips whose count in a window is over ``factor`` times the mean of their ``history`` latest active ones.
+
+    One ip has at most one row per window here, so the ordering stays small
+    however many events the ip sends.  The alerts are written to their own table.
+    """
+    active = log_window_activity(spark, tables_dir).where(F.col("ip").isNotNull())
+    active = active.groupBy("window_start_ms", "window_end_ms", "ip").agg(F.sum("event_count").alias("event_count"))
+    before = Window.partitionBy("ip").orderBy("window_start_ms").rowsBetween(-history, -1)
+    counted = active.withColumns({"previous_events": F.sum("event_count").over(before), "_windows": F.count("*").over(before)})
+    alerts = counted.where((F.col("_windows") == history) & (F.col("event_count") * history > F.col("previous_events") * factor))
+    return write_parquet(alerts.drop("_windows"), f"{run_dir(spark, 'log_surge_alerts')}/alerts")
+
+
 def closed_window_emit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed windows counting every row they received (nothing dropped as late)."""
     topic = LogTopic(spark, tables_dir)

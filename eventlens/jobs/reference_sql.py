@@ -392,3 +392,17 @@ SENSOR_WINDOW_STREAM_SQL = _sensor_flagged(1) + _LISTING + """
 FROM f WHERE NOT is_late
   AND window_start_ms + 1999 <= (SELECT max(occurTime) FROM f) - 1
 GROUP BY window_start_ms"""
+
+LOG_SURGE_ALERTS_SQL = f"""
+WITH activity AS ({LOG_WINDOW_ACTIVITY_SQL.strip().rstrip(";")}),
+active AS (
+  SELECT window_start_ms, window_end_ms, ip, CAST(sum(event_count) AS BIGINT) AS event_count
+  FROM activity WHERE ip IS NOT NULL GROUP BY ALL
+),
+placed AS (SELECT *, row_number() OVER (PARTITION BY ip ORDER BY window_start_ms) AS place FROM active)
+SELECT a.window_start_ms, a.window_end_ms, a.ip, a.event_count, CAST(sum(b.event_count) AS BIGINT) AS previous_events
+FROM placed a JOIN placed b ON a.ip = b.ip AND b.place BETWEEN a.place - 12 AND a.place - 1
+WHERE a.place > 12
+GROUP BY ALL
+HAVING a.event_count * 12 > 3 * sum(b.event_count)
+"""
