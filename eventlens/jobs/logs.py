@@ -31,7 +31,9 @@ from eventlens.operators.eventtime import (
     closed_flag,
     late_flag,
     partition_watermark,
+    window_closing_rows,
 )
+from eventlens.operators.sessions import client_sessions
 from eventlens.plans.materialize import reuse, write_parquet
 from eventlens.plans.partitioning import spread
 from eventlens.session import run_dir, use_utc
@@ -41,6 +43,7 @@ from eventlens.sources.tables import table_path
 LOG_TOPIC = "access-log"
 WINDOW_MS = 7_200_000
 DELAY_MS = 600_000
+SESSION_GAP_MS = 1_800_000
 
 # Observations of the last run of jobs that report a count besides their rows.
 REPORTS: dict[str, Observation] = {}
@@ -267,6 +270,34 @@ def log_surge_alerts(spark: SparkSession, tables_dir: str, history: int = 12, fa
     return write_parquet(alerts.drop("_windows"), f"{run_dir(spark, 'log_surge_alerts')}/alerts")
 
 
+def log_client_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Each client ip's sessions: its events with no more than ``gap_ms`` between neighbours."""
+    sessions = client_sessions(LogTopic(spark, tables_dir, materialize=False).valid, gap_ms)
+    return sessions.select("ip", "session_start_ms", "session_end_ms", "event_count", "distinct_names")
+
+
+def log_window_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per closed window: rows counted, rows lost as late, and when and by which partition it was closed."""
+    topic = LogTopic(spark, tables_dir)
+    flagged, _ = topic.flagged()
+    counts = reuse(
+        flagged.where("window_closed").groupBy("window_start_ms", "window_end_ms").agg(
+            F.count_if(~F.col("is_late")).alias("on_time_rows"), F.count_if(F.col("is_late")).alias("late_rows")
+        )
+    )
+    listed = [r[0] for r in topic.listed_partitions.collect()]  # a topic has few partitions
+    closing = window_closing_rows(topic.valid, counts, listed, delay_ms=DELAY_MS, size_ms=WINDOW_MS)
+    return counts.join(closing, "window_end_ms").select(
+        "window_start_ms",
+        "window_end_ms",
+        "on_time_rows",
+        "late_rows",
+        "closed_at",
+        "closed_by",
+        (F.unix_millis("closed_at") - F.col("window_end_ms")).alias("delay_ms"),
+    )
+
+
 def closed_window_emit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed windows counting every row they received (nothing dropped as late)."""
     topic = LogTopic(spark, tables_dir)

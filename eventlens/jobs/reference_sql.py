@@ -406,3 +406,38 @@ WHERE a.place > 12
 GROUP BY ALL
 HAVING a.event_count * 12 > 3 * sum(b.event_count)
 """
+
+LOG_CLIENT_SESSIONS_SQL = _with(_LOG_CLASSIFIED) + """,
+known AS (SELECT ip, name, occur_ms::HUGEINT AS ms FROM valid WHERE ip IS NOT NULL),
+steps AS (SELECT *, ms - lag(ms) OVER (PARTITION BY ip ORDER BY ms) AS since FROM known),
+numbered AS (
+  SELECT *, count(*) FILTER (since IS NULL OR since > 1800000) OVER (PARTITION BY ip ORDER BY ms) AS session FROM steps
+)
+SELECT ip, min(ms)::BIGINT AS session_start_ms, max(ms)::BIGINT AS session_end_ms,
+  count(*) AS event_count, count(DISTINCT name) AS distinct_names
+FROM numbered GROUP BY ip, session"""
+
+# The watermark after each row, by definition, and the first row after which it has passed a window.
+LOG_WINDOW_AUDIT_SQL = _with(_LOG_CLASSIFIED, _log_watermark(600_000), _log_flagged(600_000)) + """,
+reached AS (
+  SELECT partition, "offset", arrival,
+    max(CASE WHEN partition = lp THEN occur_ms END) OVER (PARTITION BY lp ORDER BY arrival, partition, "offset") AS m
+  FROM grid
+),
+after AS (
+  SELECT partition, "offset", arrival, CASE WHEN count(m) = count(*) THEN min(m) - 600000 END AS watermark_ms
+  FROM reached GROUP BY ALL
+),
+counted AS (
+  SELECT window_start_ms, count(*) FILTER (NOT is_late) AS on_time_rows, count(*) FILTER (is_late) AS late_rows
+  FROM marked WHERE window_closed GROUP BY window_start_ms
+)
+SELECT window_start_ms, window_start_ms + 7200000 AS window_end_ms, on_time_rows, late_rows,
+  arrival AS closed_at, partition AS closed_by, epoch_ms(arrival) - window_start_ms - 7200000 AS delay_ms
+FROM counted JOIN after ON watermark_ms >= window_start_ms + 7199999
+QUALIFY row_number() OVER (PARTITION BY window_start_ms ORDER BY arrival, partition, "offset") = 1"""
+
+# Only records that arrived from the job's first start on.
+LOG_ACTIVITY_LIVE_SQL = LOG_WINDOW_ACTIVITY_SQL.replace(
+    "WHERE topic = 'access-log'\n),\ntxt", "WHERE topic = 'access-log' AND \"timestamp\" >= TIMESTAMPTZ '2026-03-09 01:00:00+00'\n),\ntxt"
+)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import records as rec
 from eventlens.operators import stateless as st
+from eventlens.operators.windows import joined_key
 from eventlens.jobs.labelled import odd_messages
 from eventlens.sources.kafka import stream_landed, topic_partitions
 from eventlens.sources.tables import SCHEMAS
@@ -53,8 +54,9 @@ def keyed_running_sum_stream(
     out = out or run_dir(spark, "keyed_running_sum_stream")
     readings = _stream_table(spark, folder, "keyed_values", file_glob)
     readings = readings.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    run_until_caught_up(file_sink(keyed.running_sum_stream(readings), f"{out}/rows", f"{out}/checkpoint"))
-    return spark.read.schema("seq long, key string, running_sum long").parquet(f"{out}/rows")
+    processor = keyed.RunningTotals(spark, f"{out}/batches", key="key", amount="value", out="running_sum")
+    run_until_caught_up(readings.writeStream.foreachBatch(processor).option("checkpointLocation", f"{out}/checkpoint"))
+    return processor.rows("seq long, key string, running_sum long")
 
 
 def count_window_average_stream(
@@ -64,8 +66,9 @@ def count_window_average_stream(
     out = out or run_dir(spark, "count_window_average_stream")
     readings = _stream_table(spark, folder, "keyed_values", file_glob)
     readings = readings.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    run_until_caught_up(file_sink(keyed.count_window_average_stream(readings), f"{out}/rows", f"{out}/checkpoint"))
-    return spark.read.schema("key string, last_seq long, avg double").parquet(f"{out}/rows")
+    processor = keyed.CountWindowAverages(spark, f"{out}/batches")
+    run_until_caught_up(readings.writeStream.foreachBatch(processor).option("checkpointLocation", f"{out}/checkpoint"))
+    return processor.averages()
 
 
 def resumable_word_count(
@@ -101,22 +104,63 @@ def log_window_stream(
     out: str | None = None,
     *,
     fanout: bool = False,
+    delay_ms: int = 600_000,
+    start: dt.datetime | None = None,
     file_glob: str | None = _glob("log_messages"),
 ) -> LogWindowStream:
     """The log-window job over landed record files; returns the processor to read its outputs.
 
     With ``fanout`` the same pass also writes the decoded rows and the late rows.
+    Records that arrived before ``start`` are left out; the first run's start
+    holds for every later run with the same ``out``.
     """
     use_utc(spark)
     out = out or run_dir(spark, "log_window_stream")
     records = stream_landed(spark, folder, file_glob=file_glob)
     records = records.where(F.col("topic") == "access-log")
     listed = topic_partitions(spark, partitions_path, "access-log")
-    processor = LogWindowStream(spark, f"{out}/batches", listed, write_decoded=fanout, write_late=fanout)
+    processor = LogWindowStream(
+        spark, f"{out}/batches", listed, delay_ms=delay_ms, write_decoded=fanout, write_late=fanout
+    )
+    if start is not None:
+        records = records.where(F.col("timestamp") >= F.lit(processor.store.first_start(start)))
     run_until_caught_up(start_log_window_stream(records, processor, f"{out}/checkpoint"))
     return processor
 
 
+def log_activity_live(
+    spark: SparkSession,
+    folder: str,
+    partitions_path: str,
+    out: str | None = None,
+    start: dt.datetime | None = None,
+    file_glob: str | None = _glob("log_messages"),
+) -> DataFrame:
+    """Closed window activity of the records that arrive from the first start (default: now) on.
+
+    A later run with the same ``out`` also reads what arrived while the job was stopped.
+    """
+    start = start or dt.datetime.now(dt.timezone.utc)
+    return log_window_stream(spark, folder, partitions_path, out, start=start, file_glob=file_glob).windows()
+
+
+def log_window_key_count_stream(
+    spark: SparkSession,
+    folder: str,
+    partitions_path: str,
+    out: str | None = None,
+    file_glob: str | None = _glob("log_messages"),
+) -> DataFrame:
+    """On-time rows per joined key ``ip#name`` and closed window, with no disorder bound.
+
+    All pairs of a window are emitted by the same batch, so a joined key's count is final too.
+    """
+    windows = log_window_stream(spark, folder, partitions_path, out, delay_ms=0, file_glob=file_glob).windows()
+    return windows.groupBy("window_start_ms", "window_end_ms", joined_key("ip", "name").alias("log_key")).agg(
+        F.sum("event_count").alias("event_count")
+    )
+
+
 def kafka_log_ingest(
     spark: SparkSession,
     folder: str,

@@ -35,7 +35,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.plans.ordered import BUCKET, order_buckets, running_aggregate
@@ -217,3 +217,29 @@ def closed_flag(window_start_ms: Column | str, final_watermark_ms: int | None, s
     if bound < MIN_LONG:
         return F.lit(False)
     return F.coalesce(s <= F.lit(bound), F.lit(False))
+
+
+def window_closing_rows(
+    rows: DataFrame, windows: DataFrame, listed: list[int], *, delay_ms: int, size_ms: int
+) -> DataFrame:
+    """Per ``window_end_ms`` of ``windows``, the row in arrival order that lifts the watermark past it.
+
+    The watermark passes a window's end once every listed partition has sent a
+    row far enough beyond it, so the closing row is the last of the
+    partitions' first such rows.  A window that some partition never passes
+    gets no row.  Returns ``window_end_ms, closed_at, closed_by``.
+    """
+    # The greatest window end that a row's time lets its own partition pass.
+    ahead = rows.withColumn("_ahead", F.try_subtract("occur_ms", F.lit(delay_ms - 1).cast("long")))
+    passed = ahead.where(F.col("partition").isin(listed)).groupBy(
+        "partition", window_start("_ahead", size_ms).alias("window_end_ms")
+    ).agg(F.min(F.struct("arrival", "partition", "offset")).alias("row"))
+    wanted = windows.select("window_end_ms").distinct().withColumn("partition", F.explode(F.lit(listed).cast("array<int>")))
+    both = passed.withColumn("wanted", F.lit(False)).unionByName(wanted.withColumn("wanted", F.lit(True)), allowMissingColumns=True)
+    # Partitions are few, and each has at most two rows a window here.
+    later = Window.partitionBy("partition").orderBy(F.desc("window_end_ms"))
+    first = both.withColumn("row", F.min("row").over(later)).where("wanted")
+    closing = first.groupBy("window_end_ms").agg(F.max("row").alias("row"), F.count("row").alias("partitions"))
+    return closing.where(F.col("partitions") == len(listed)).select(
+        "window_end_ms", F.col("row.arrival").alias("closed_at"), F.col("row.partition").alias("closed_by")
+    )

@@ -13,7 +13,8 @@ operations inside ``foreachBatch`` and keep their state as small tables:
 A batch reads the state of the greatest committed batch before it, so a retry
 of batch ``b`` (after a failure or a restart on the same checkpoint) sees the
 same state and rewrites the same outputs: each output row is kept exactly
-once.  Readers only read committed batches.
+once.  Readers only read committed batches.  State versions that no retry can
+need any more are removed by the run that wrote them.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ class BatchStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._committed: list[int] | None = None
+        self._states: dict[str, int] = {}  # state versions written by this object
 
     def _read(self, path: str, schema: str | None = None) -> DataFrame | None:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -61,7 +63,17 @@ class BatchStore:
         return df if df is not None else self.spark.createDataFrame([], schema)
 
     def write_state(self, name: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/state/{name}/batch_id={batch_id}")
+        path = f"{self.root}/state/{name}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        self._states[path] = batch_id
+
+    def _remove_old_states(self, batch_id: int) -> None:
+        """Remove this run's states from before the one that a retry of ``batch_id`` reads."""
+        needed = self.previous(batch_id)
+        for path in [p for p, b in self._states.items() if needed is not None and b < needed]:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            del self._states[path]
 
     def write_output(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/out/{name}/batch_id={batch_id}")
@@ -80,6 +92,7 @@ class BatchStore:
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/batch_id={batch_id}")
         if self._committed is not None and batch_id not in self._committed:
             self._committed = sorted([*self._committed, batch_id])
+        self._remove_old_states(batch_id)
 
     def output(self, name: str, schema: str) -> DataFrame:
         """All committed rows of output ``name`` (without the batch column)."""
@@ -87,4 +100,5 @@ class BatchStore:
         df = self._read(f"{self.root}/out/{name}", f"{schema}, batch_id long")
         if df is None or not done:
             return self.spark.createDataFrame([], schema)
-        return df.where(F.col("batch_id").isin(done)).drop("batch_id")
+        # Batches commit in order, so only one after the last commit can be incomplete.
+        return df.where(F.col("batch_id") <= done[-1]).drop("batch_id")

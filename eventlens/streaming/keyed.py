@@ -1,116 +1,111 @@
-"""Keyed running aggregates as streams with checkpointed per-key state.
-
-The operators use ``applyInPandasWithState``: Spark groups each micro-batch
-by key, hands every key's rows (as Arrow-backed pandas chunks) to the
-function together with the key's state, and keeps the state in the query's
-checkpoint.  The rows of one key are gathered and sorted by ``seq`` before
-use, so the result does not depend on how Spark chunks them, and batches
-arriving in ``seq`` order give the same rows as the batch operators for any
-batch split.
+"""Keyed running aggregates as restartable, exactly-once streams.
+
+Each micro-batch runs the same bucketed aggregates as the batch operators, so
+a key that holds a large share of the rows is spread over many tasks.  What
+earlier batches left of a key goes in as one more row, ahead of all others;
+the state is one row per key.  Batches that arrive in order give the same rows
+as the batch operators for any batch split.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators.keyed import COUNT_WINDOW
+from eventlens.plans.ordered import BUCKET, order_buckets, running_aggregate
+from eventlens.plans.partitioning import spread
+from eventlens.streaming.batches import BatchStore
+
+
+def _after_state(rows: DataFrame, state: DataFrame, order: str) -> DataFrame:
+    """The batch's rows in order buckets from 0, and the state's rows in bucket -1."""
+    return order_buckets(rows, order).unionByName(state.withColumn(BUCKET, F.lit(-1)), allowMissingColumns=True)
+
+
+@dataclass
+class RunningTotals:
+    """``foreachBatch`` processor that adds ``out``, the sum of ``amount`` over the key's rows so far."""
+
+    spark: SparkSession
+    root: str
+    key: str
+    amount: str
+    out: str
+    order: tuple[str, ...] = ("seq",)
+
+    @cached_property
+    def store(self) -> BatchStore:
+        return BatchStore(self.spark, self.root)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        store = self.store
+        state = store.read_state("totals", store.previous(batch_id), f"{self.key} string, amount long")
+        rows = spread(batch.select(*self.order, self.key, F.col(self.amount).cast("long").alias("amount")))
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            known = _after_state(rows, state, self.order[0])
+            summed = running_aggregate(
+                known,
+                keys=[self.key],
+                order=[F.col(c) for c in self.order],
+                aggregates={self.out: ("sum", F.col("amount"))},
+            )
+            store.write_output("rows", batch_id, summed.where(F.col(BUCKET) >= 0).select(*self.order, self.key, self.out))
+            store.write_state("totals", batch_id, known.groupBy(self.key).agg(F.sum("amount").alias("amount")))
+        finally:
+            rows.unpersist()
+        store.commit(batch_id)
 
-# The functions here run in Python workers; shipping them by value means the
-# workers need numpy and pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _sorted_rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    frames = [c for c in chunks if len(c)]
-    if not frames:
-        return pd.DataFrame()
-    return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable", ignore_index=True)
-
-
-def running_sum_stream(readings: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """Streaming ``seq, key, running_sum``: one row per input row, totals kept per key."""
-
-    def update(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _sorted_rows(chunks, ["seq"])
-        if rows.empty:
-            return
-        total = int(state.get[0]) if state.exists else 0
-        sums = rows[value].astype("int64").cumsum().to_numpy() + total
-        state.update((int(sums[-1]),))
-        yield pd.DataFrame({"seq": rows["seq"].astype("int64"), "key": k[0], "running_sum": sums})
-
-    return readings.groupBy(key).applyInPandasWithState(
-        update,
-        outputStructType="seq long, key string, running_sum long",
-        stateStructType="total long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    def rows(self, schema: str) -> DataFrame:
+        return self.store.output("rows", schema)
 
 
-def count_window_average_stream(
-    readings: DataFrame, key: str = "key", value: str = "value", size: int = COUNT_WINDOW
-) -> DataFrame:
-    """Streaming ``key, last_seq, avg``: the mean of every ``size`` consecutive readings of a key.
+@dataclass
+class CountWindowAverages:
+    """``foreachBatch`` processor for the mean of every ``size`` consecutive readings of a key.
 
-    State holds the pending group's count and sum; it is cleared whenever a
-    group completes with nothing left over.
+    The state holds the count and sum of each key's incomplete group.
     """
 
-    def update(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _sorted_rows(chunks, ["seq"])
-        if rows.empty:
-            return
-        n0, s0 = (int(state.get[0]), int(state.get[1])) if state.exists else (0, 0)
-        sums = rows[value].astype("int64").cumsum().to_numpy() + s0
-        counts = np.arange(1, len(rows) + 1) + n0
-        ends = np.flatnonzero(counts % size == 0)
-        if len(ends):
-            group_sums = np.diff(np.concatenate([[0], sums[ends]]))
-            yield pd.DataFrame(
-                {"key": k[0], "last_seq": rows["seq"].to_numpy()[ends].astype("int64"), "avg": group_sums / size}
-            )
-        n = int(counts[-1] % size)
-        if n == 0:
-            state.remove()
-        else:
-            done = int(sums[ends[-1]]) if len(ends) else 0
-            state.update((n, int(sums[-1]) - done))
-
-    return readings.groupBy(key).applyInPandasWithState(
-        update,
-        outputStructType="key string, last_seq long, avg double",
-        stateStructType="pending_rows long, pending_sum long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def running_count_stream(tokens: DataFrame, key: str = "token") -> DataFrame:
-    """Streaming ``seq, pos, token, running_count`` in ``(seq, pos)`` order per token."""
-
-    def update(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _sorted_rows(chunks, ["seq", "pos"])
-        if rows.empty:
-            return
-        seen = int(state.get[0]) if state.exists else 0
-        counts = np.arange(1, len(rows) + 1, dtype="int64") + seen
-        state.update((int(counts[-1]),))
-        yield pd.DataFrame(
-            {"seq": rows["seq"].astype("int64"), "pos": rows["pos"].astype("int32"), "token": k[0], "running_count": counts}
+    spark: SparkSession
+    root: str
+    size: int = COUNT_WINDOW
+
+    @cached_property
+    def store(self) -> BatchStore:
+        return BatchStore(self.spark, self.root)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        store = self.store
+        state = store.read_state("pending", store.previous(batch_id), "key string, readings long, amount long")
+        one = F.lit(1).cast("long").alias("readings")
+        rows = spread(batch.select("seq", "key", one, F.col("value").cast("long").alias("amount")))
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        ranked = running_aggregate(
+            _after_state(rows, state, "seq"),
+            keys=["key"],
+            order=[F.col("seq")],
+            aggregates={"rank": ("sum", F.col("readings"))},
         )
-
-    return tokens.groupBy(key).applyInPandasWithState(
-        update,
-        outputStructType="seq long, pos int, token string, running_count long",
-        stateStructType="seen long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+        groups = ranked.groupBy("key", F.floor((F.col("rank") - 1) / self.size).alias("group")).agg(
+            F.sum("readings").alias("readings"), F.sum("amount").alias("amount"), F.max("seq").alias("last_seq")
+        )
+        groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            full = groups.where(F.col("readings") == self.size)
+            averages = full.select("key", "last_seq", (F.col("amount") / F.lit(float(self.size))).alias("avg"))
+            store.write_output("averages", batch_id, averages)
+            pending = groups.where(F.col("readings") < self.size).select("key", "readings", "amount")
+            store.write_state("pending", batch_id, pending)
+        finally:
+            groups.unpersist()
+            rows.unpersist()
+        store.commit(batch_id)
+
+    def averages(self) -> DataFrame:
+        return self.store.output("averages", "key string, last_seq long, avg double")

@@ -28,6 +28,8 @@ JOBS = {
     "log_late_summary": logs.log_late_summary,
     "log_window_key_count": logs.log_window_key_count,
     "log_surge_alerts": logs.log_surge_alerts,
+    "log_client_sessions": logs.log_client_sessions,
+    "log_window_audit": logs.log_window_audit,
     "log_window_allowed_lateness": logs.log_window_allowed_lateness,
     "log_window_activity_merge": logs.log_window_activity_merge,
     "log_fanout": logs.log_fanout,

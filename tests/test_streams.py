@@ -230,3 +230,35 @@ def test_batch_failing_before_commit_is_redone_exactly_once(spark):
     assert sorted(map(tuple, resumed.summaries().collect())) == sorted(map(tuple, unbroken.summaries().collect()))
     assert sorted(map(tuple, resumed.late().collect())) == sorted(map(tuple, unbroken.late().collect()))
     assert resumed.summaries().groupBy("window_start_ms").count().where(F.col("count") > 1).count() == 0
+
+
+def test_live_job_keeps_its_first_start(spark):
+    records = _log_records(300, seed=3)
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+    work = tempfile.mkdtemp()
+    listed = f"{work}/partitions.parquet"
+    pq.write_table(pa.table({"topic": ["access-log"] * 3, "partition": pa.array([0, 1, 2], pa.int32()),
+                             "leader": ["b1"] * 3}), listed)
+    start = records[60][5]
+    for j, part in enumerate(_chunks(records, [150])):
+        _drop(f"{work}/in", "records", pa.table(list(zip(*part)), schema=schema), j)
+        # The second run names a later start, which must not count.
+        got = streams.log_activity_live(spark, f"{work}/in", listed, f"{work}/out", start + j * dt.timedelta(days=9), file_glob=None)
+    since = [r for r in records if r[5] >= start]
+    _drop(f"{work}/since", "records", pa.table(list(zip(*since)), schema=schema), 0)
+    want = streams.log_window_stream(spark, f"{work}/since", listed, f"{work}/whole", file_glob=None).windows().collect()
+    assert want and sorted(map(tuple, got.collect()), key=_sortable) == sorted(map(tuple, want), key=_sortable)
+
+
+def test_old_state_versions_are_removed(spark):
+    from eventlens.streaming.batches import BatchStore
+
+    root = tempfile.mkdtemp()
+    store = BatchStore(spark, root)
+    for batch_id in range(5):
+        store.write_state("totals", batch_id, spark.createDataFrame([(batch_id,)], "n long"))
+        store.commit(batch_id)
+    # A retry of the last batch reads the one before it.
+    assert sorted(os.listdir(f"{root}/state/totals")) == ["batch_id=3", "batch_id=4"]
