@@ -162,9 +162,10 @@ def fit(labelled: DataFrame, vocabulary: str, sample_texts: int = SAMPLE_TEXTS,
             yield pa.RecordBatch.from_pandas(found.value_counts().reset_index(name="n"), preserve_index=False)
 
     labelled = labelled.filter("lang is not null and text is not null")
+    # One row a language, so the texts needn't be shuffled.
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.join(sizes, "lang").filter(share < sample_texts / F.col("texts")).select("text", "lang")
+    sample = labelled.join(F.broadcast(sizes), "lang").filter(share < sample_texts / F.col("texts")).select("text", "lang")
     counted = sample.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     words = counted.withColumn("place", place).filter(F.col("place") <= sample_words).toPandas()
