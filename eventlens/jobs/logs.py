@@ -22,6 +22,7 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventlens.operators import records as rec
 from eventlens.operators import windows as win
@@ -44,6 +45,7 @@ LOG_TOPIC = "access-log"
 WINDOW_MS = 7_200_000
 DELAY_MS = 600_000
 SESSION_GAP_MS = 1_800_000
+DAY_MS = 86_400_000
 
 # Observations of the last run of jobs that report a count besides their rows.
 REPORTS: dict[str, Observation] = {}
@@ -360,29 +362,42 @@ def log_window_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_windows(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
     """Upsert window rows into the results table at ``table`` on the window key.
 
-    New keys are inserted and existing keys take the new row.  Each run adds
-    a new ``version=n`` partition holding the whole merged table, so a failed
-    run leaves the last complete version readable and readers pick the
+    New keys are inserted and existing keys take the new row.  The table is
+    partitioned by window day, and only the days that ``updates`` touches are
+    written again: each gets a new ``version`` beside its old one, so a failed
+    run leaves the last complete rows readable.  Readers take each day's
     greatest version.
     """
     key = ["window_start_ms", "ip", "name"]
+    updates = reuse(updates.withColumn("day", F.floor(F.col("window_start_ms") / DAY_MS)))
+    days = updates.select("day").distinct()
+    merged, version = updates, 0
+    stored = _stored_windows(spark, table, updates.schema)
+    if stored is not None:
+        version = int(stored.agg(F.coalesce(F.max("version"), F.lit(-1))).first()[0]) + 1
+        existing = _latest_days(stored).join(days, "day", "left_semi")
+        cond = [existing[k].eqNullSafe(updates[k]) for k in key]
+        merged = existing.join(updates, cond, "left_anti").unionByName(updates)
+    # Tasks hold whole days where these are small; a large day is split over several.
+    merged = merged.withColumn("version", F.lit(version).cast("long")).hint("rebalance", "day")
+    merged.write.mode("append").partitionBy("day", "version").parquet(table)
+    return _latest_days(_stored_windows(spark, table, updates.schema)).drop("day")
+
+
+def _stored_windows(spark: SparkSession, table: str, schema: StructType) -> DataFrame | None:
+    """All versions of the results table, or None before its first run."""
     try:
-        all_versions = spark.read.parquet(table)
-        current = all_versions.agg(F.max("version")).first()[0]
+        return spark.read.schema(StructType([*schema.fields, StructField("version", LongType())])).parquet(table)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        current = None
-    if current is None:
-        merged, version = updates, 0
-    else:
-        existing = all_versions.where(F.col("version") == current).drop("version")
-        keys = updates.select(*key)
-        cond = [existing[k].eqNullSafe(keys[k]) for k in key]
-        merged = existing.join(keys, cond, "left_anti").unionByName(updates)
-        version = int(current) + 1
-    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(table)
-    return spark.read.parquet(table).where(F.col("version") == version).drop("version")
+        return None
+
+
+def _latest_days(stored: DataFrame) -> DataFrame:
+    """The rows of each day's greatest version."""
+    latest = stored.groupBy("day").agg(F.max("version").alias("version"))
+    return stored.join(latest, ["day", "version"], "left_semi").drop("version")
 
 
 def log_window_activity_merge(spark: SparkSession, tables_dir: str, cut: dt.datetime | None = None) -> DataFrame:

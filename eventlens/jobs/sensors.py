@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import parse_long
+from eventlens.jobs.streams import sensor_window_stream
 from eventlens.operators import stateless as st
 from eventlens.operators.eventtime import assign_tumbling_window, global_watermark, late_flag
 from eventlens.operators.windows import window_listing
@@ -75,10 +76,11 @@ def _summary_and_late(spark: SparkSession, tables_dir: str, bias_ms: int, job: s
 def sensor_window_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time readings per 2-second window as ``[a]-t1-t2...`` with a count.
 
-    Late readings and lines that aren't integers are written aside.
+    The lines are read as a stream that ends with the table, which closes the
+    last windows too.  Late readings and lines that aren't integers are written aside.
     """
-    summary, _ = _summary_and_late(spark, tables_dir, 1, "sensor_window_summary")
-    return summary
+    processor = sensor_window_stream(spark, tables_dir)
+    return processor.summaries().unionByName(processor.open_windows())
 
 
 def sensor_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from eventlens.sources.kafka import stream_landed, topic_partitions
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming import ingest, keyed, sinks
 from eventlens.streaming import words as stream_words
+from eventlens.streaming.loops import FeedbackLoop
 from eventlens.streaming.logs import LogWindowStream, native_window_activity, start_log_window_stream
 from eventlens.streaming.runs import file_sink, run_until_caught_up
 from eventlens.streaming.sensors import SensorWindowStream
@@ -97,6 +98,27 @@ def sensor_window_stream(
     return processor
 
 
+def feedback_loop_stream(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    file_glob: str | None = _glob("loop_values"),
+    until_empty: bool = True,
+) -> DataFrame:
+    """The countdown loop over ``loop_values`` files: fed-back and exit rows of every seed.
+
+    Without ``until_empty`` the run stops once the input is read, and values still in
+    the loop go on in the next run with the same ``out``.
+    """
+    out = out or run_dir(spark, "feedback_loop_stream")
+    seeds = _stream_table(spark, folder, "loop_values", file_glob)
+    loop = FeedbackLoop(spark, f"{out}/batches")
+    run_until_caught_up(seeds.writeStream.foreachBatch(loop).option("checkpointLocation", f"{out}/checkpoint"))
+    if until_empty:
+        loop.drain()
+    return loop.rows()
+
+
 def log_window_stream(
     spark: SparkSession,
     folder: str,

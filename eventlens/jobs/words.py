@@ -21,7 +21,7 @@ from eventlens.sources.tables import read_table
 def running_word_counts(lines: DataFrame) -> DataFrame:
     """``seq, pos, token, running_count`` for the tokens of the lines that pass the guard."""
     tokens = st.comma_tokenize(st.poison_guard(lines))
-    counted = running_count(tokens, key="token", order=["seq", "pos"])
+    counted = running_count(tokens, key="token", order=["seq", "pos"], splits_from=lines.select("seq"))
     return counted.select("seq", "pos", "token", "running_count")
 
 

@@ -45,9 +45,13 @@ def running_count(
     order: Sequence[str],
     out: str = "running_count",
     n_buckets: int | None = None,
+    splits_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the number of rows of the same key up to and including each row (a per-key rank)."""
-    bucketed = order_buckets(df, order[0], n_buckets)
+    """Add the number of rows of the same key up to and including each row (a per-key rank).
+
+    ``splits_from`` may give a cheaper DataFrame with the first order column to cut order buckets.
+    """
+    bucketed = order_buckets(df, order[0], n_buckets, splits_from=splits_from)
     counted = running_aggregate(
         bucketed,
         keys=[key],

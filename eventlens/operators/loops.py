@@ -32,7 +32,7 @@ UNFINISHED = "unfinished"
 CHUNK = 1 << 16  # rounds expanded per task for one seed
 
 
-def _expand_rounds(seeds: DataFrame, rounds: Column, chunk: int = CHUNK) -> DataFrame:
+def expand_rounds(seeds: DataFrame, rounds: Column, chunk: int = CHUNK) -> DataFrame:
     """One row per ``round`` in ``1..rounds`` for every seed row.
 
     Seeds with more than ``chunk`` rounds are first cut into chunk rows and
@@ -64,7 +64,7 @@ def countdown(seeds: DataFrame, seq: str = "seq", value: str = "value") -> DataF
     v = F.col(value)
     s = seeds.where(v.isNotNull()).select(F.col(seq).alias("seq"), v.alias("_v"))
     rounds = F.when(F.col("_v") > 0, F.col("_v")).otherwise(F.lit(1).cast("long"))
-    expanded = _expand_rounds(s, rounds)
+    expanded = expand_rounds(s, rounds)
     out = F.try_subtract(F.col("_v"), F.col("round"))
     return expanded.select("seq", "round", out.alias("value"), (out <= 0).alias("is_exit"))
 
@@ -80,7 +80,7 @@ def recirculate(seeds: DataFrame, rounds: int = 3, seq: str = "seq", value: str
     v = F.col(value)
     s = seeds.where(v.isNotNull()).select(F.col(seq).alias("seq"), v.alias("value"))
     n = F.when(F.col("value") > 0, F.lit(rounds).cast("long")).otherwise(F.lit(1).cast("long"))
-    expanded = _expand_rounds(s, n)
+    expanded = expand_rounds(s, n)
     status = (
         F.when(F.col("value") <= 0, F.lit(EXIT))
         .when(F.col("round") == rounds, F.lit(UNFINISHED))

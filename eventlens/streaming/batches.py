@@ -23,7 +23,6 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class BatchStore:
@@ -96,9 +95,8 @@ class BatchStore:
 
     def output(self, name: str, schema: str) -> DataFrame:
         """All committed rows of output ``name`` (without the batch column)."""
-        done = self.committed()
+        commits = self._read(f"{self.root}/commits", "done boolean, batch_id long")
         df = self._read(f"{self.root}/out/{name}", f"{schema}, batch_id long")
-        if df is None or not done:
+        if df is None or commits is None:
             return self.spark.createDataFrame([], schema)
-        # Batches commit in order, so only one after the last commit can be incomplete.
-        return df.where(F.col("batch_id") <= done[-1]).drop("batch_id")
+        return df.join(commits, "batch_id", "left_semi").drop("batch_id")

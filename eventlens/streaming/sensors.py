@@ -91,5 +91,11 @@ class SensorWindowStream:
     def summaries(self) -> DataFrame:
         return self.store.output("summaries", SUMMARY_SCHEMA)
 
+    def open_windows(self) -> DataFrame:
+        """Summaries of the windows that only the end of the input would close."""
+        committed = self.store.committed()
+        items = self.store.read_state("items", committed[-1] if committed else None, ITEMS_SCHEMA)
+        return window_listing(items.withColumn("id", F.lit(self.key)), size_ms=self.window_ms)
+
     def late(self) -> DataFrame:
         return self.store.output("late", LATE_SCHEMA)

@@ -32,6 +32,18 @@ def test_upsert_inserts_replaces_and_repeats(spark):
     assert _rows(logs.upsert_windows(spark, table, second)) == once
 
 
+def test_upsert_writes_touched_days_only(spark):
+    table = tempfile.mkdtemp() + "/results"
+    day = logs.DAY_MS
+    both = spark.createDataFrame([(0, 10, "a", "x", 5, 1), (day, day + 10, "a", "x", day + 5, 1)], WINDOW_SCHEMA)
+    logs.upsert_windows(spark, table, both)
+    merged = logs.upsert_windows(spark, table, spark.createDataFrame([(day, day + 10, "a", "x", day + 6, 2)], WINDOW_SCHEMA))
+    assert _rows(merged) == [(0, 10, "a", "x", 5, 1), (day, day + 10, "a", "x", day + 6, 2)]
+    versions = spark.read.parquet(table).select("day", "version").distinct()
+    assert _rows(versions) == [(0, 0), (1, 0), (1, 1)]
+    assert _rows(logs.upsert_windows(spark, table, both.limit(0))) == _rows(merged)
+
+
 def test_window_merge_equals_one_full_run(spark, sf0001):
     merged = logs.log_window_activity_merge(spark, sf0001)
     assert _rows(merged) == _rows(logs.log_window_activity(spark, sf0001))

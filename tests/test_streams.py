@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 
 from eventlens.jobs import streams
 from eventlens.operators import keyed
+from eventlens.streaming.batches import BatchStore
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -262,3 +263,33 @@ def test_old_state_versions_are_removed(spark):
         store.commit(batch_id)
     # A retry of the last batch reads the one before it.
     assert sorted(os.listdir(f"{root}/state/totals")) == ["batch_id=3", "batch_id=4"]
+
+
+def test_feedback_loop_keeps_values_across_restarts(spark):
+    rows = [(0, 2), (1, -4), (2, None), (3, 200), (4, 200), (5, 64), (6, 65), (7, -(2**63) + 1), (8, 1)]
+    schema = pa.schema([("seq", pa.int64()), ("value", pa.int64())])
+    work = tempfile.mkdtemp()
+    for j, part in enumerate(_chunks(rows, [5, 7])):
+        _drop(f"{work}/in", "seeds", pa.table(list(zip(*part)), schema=schema), j)
+        stopped = streams.feedback_loop_stream(spark, f"{work}/in", f"{work}/out", file_glob=None, until_empty=False)
+        if j == 0:
+            assert stopped.where("seq = 3").agg({"round": "max"}).first()[0] == 64  # still in the loop
+            # An interrupted step without seeds leaves rows that are never committed.
+            store = BatchStore(spark, f"{work}/out/batches")
+            store.write_output("exit", store.committed()[-1] + 1, stopped)
+    for _ in range(2):  # running it again changes nothing
+        got = streams.feedback_loop_stream(spark, f"{work}/in", f"{work}/out", file_glob=None)
+        want = sorted((s, k, v - k, v - k <= 0) for s, v in rows if v is not None for k in range(1, max(v, 1) + 1))
+        assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_sensor_summary_writes_rejects_and_last_windows(spark):
+    rows = [(0, "1000"), (1, "abc"), (2, "5000"), (3, "1500"), (4, "5500"), (5, None)]
+    schema = pa.schema([("seq", pa.int64()), ("value", pa.string())])
+    work = tempfile.mkdtemp()
+    _drop(f"{work}/in", "lines", pa.table(list(zip(*rows)), schema=schema), 0)
+    job = streams.sensor_window_stream(spark, f"{work}/in", f"{work}/out", file_glob=None)
+    assert [r.id for r in job.summaries().collect()] == ["[a]-1000"]
+    assert [r.id for r in job.open_windows().collect()] == ["[a]-5000-5500"]
+    assert [r.seq for r in job.late().collect()] == [3]
+    assert job.store.output("quarantine", "seq long, value string").orderBy("seq").first().value == "abc"
