@@ -3,7 +3,8 @@
 A window is ``WINDOW`` consecutive words.  All occurrences of a window share
 its least ``GRAM``-word hash, so the corpus is cut into runs of windows with
 the same least hash, and these are dealt out by it.  Runs whose hash occurs
-once can't repeat.  The others form shards with an FM-index each; streaming
+once can't repeat, unless a run holds equal windows itself.  The others form
+shards with an FM-index each; streaming
 them through it gives, for every window, how often it occurs.
 
 A hash that very many runs share would fill one shard: its runs are cut into
@@ -67,18 +68,35 @@ def cut_runs(w: text.Words, h: np.ndarray, common: np.ndarray, window: int, gram
     return Runs(inside[group], count, key[group], name)
 
 
+def _holds_copies(h: np.ndarray, runs: Runs, window: int) -> np.ndarray:
+    """For each run, whether two of its own windows are equal."""
+    number = np.repeat(np.arange(len(runs.count)), runs.count)
+    whole = text.grams(h, window)[np.arange(len(number)) + np.repeat(runs.first - np.cumsum(runs.count) + runs.count, runs.count)]
+    found = np.zeros(len(runs.count), bool)
+    for apart in range(1, int(runs.count.max(initial=1))):
+        at = np.flatnonzero(whole[apart:] == whole[:-apart])
+        found[number[at[number[at] == number[at + apart]]]] = True
+    return found
+
+
 def _slot(values: np.ndarray) -> np.ndarray:
     return values >> np.uint64(64 - FILTER_BITS)
 
 
 def _repeated_hashes(documents: DataFrame, window: int, gram: int) -> tuple[Broadcast, np.ndarray]:
-    """A bitmap of the hashes that several runs have, and the common ones."""
+    """A bitmap of the hashes whose windows may repeat, and the common ones.
+
+    These are the hashes of several runs, and of a run with equal windows, which counts twice.
+    """
     none = np.zeros(0, np.uint64)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text.runs(batches):
             w = text.words(run["text"])
-            key, n = np.unique(cut_runs(w, text.word_hashes(w), none, window, gram).key, return_counts=True)
+            h = text.word_hashes(w)
+            runs = cut_runs(w, h, none, window, gram)
+            key, number = np.unique(runs.key, return_inverse=True)
+            n = np.bincount(number, 1 + _holds_copies(h, runs, window), len(key)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
     counted = documents.select("text").mapInArrow(scan, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter("n > 1")

@@ -60,5 +60,14 @@ def test_every_repeated_window_goes(spark, sentences, monkeypatch):
         assert sorted((tuple(r) for r in got.collect()), key=str) == by_every_window(docs, 35)
 
 
+def test_phrases_repeated_back_to_back_in_one_document(spark, sentences):
+    # Made-up texts, each with a phrase that no other text has.
+    phrases = [("one " * 40, 1), ("two three " * 19, 2), (" ".join(f"p{i}" for i in range(30)) + " ", 3), ("four " * 35, 1), ("five " * 36, 1)]
+    docs = [(i, f"{sentences(20, 9000)} {phrase * times} {sentences(20, 9000)}") for i, (phrase, times) in enumerate(phrases)]
+    got = remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((tuple(r) for r in got), key=str) == by_every_window(docs, 35)
+    assert {r.doc_id for r in got if r.n_removed} == {0, 1, 2, 4}
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
