@@ -23,9 +23,11 @@ from eventlens.llm.storage import keep
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
 SPACE = r"[\x20\x09-\x0D]+"
+#: What an address or path ends at, besides a space.
+ENCLOSING = r"[\"'`,;<>(){}\[\]|]"
 CREDENTIAL = r"(?i)(key|token|secret|passw|pwd|auth|credential|bearer)"
-#: A credential's name, then an equals sign or colon, right before the candidate.
-ASSIGNED = r"(?i)(key|token|secret|passw\w*|pwd|auth\w*|credential\w*)\W{0,9}[=:]\W*$"
+#: A credential's name, then an equals sign or colon, right before the candidate or the parts that dots join to it.
+ASSIGNED = r"(?i)(key|token|secret|passw\w*|pwd|auth\w*|credential\w*)\W{0,9}[=:]\W*(\w[\w+/\-]*\.){0,2}$"
 NEIGHBOURS = 3
 
 #: The forest is fitted on about so many labelled findings.
@@ -37,18 +39,30 @@ MASK = "<secret>"
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """One row per candidate of ``documents`` (document_key, text): its word's place, value and context."""
+    """One row per candidate of ``documents`` (document_key, text): its word's place, its number in the word, value and context.
+
+    ``before`` is the text before it, back to ``NEIGHBOURS`` words or, within
+    its word, as many other matches; ``address`` is what it stands in without
+    a space, quote, comma or bracket.
+    """
     words = documents.filter(F.col("text").rlike(CANDIDATE)).select("document_key", F.explode(F.array(F.split("text", SPACE))).alias("words"))
 
-    def candidate(word: Column, place: Column) -> Column:
-        value = F.regexp_extract(word, CANDIDATE, 0)
+    def matches(word: Column, place: Column) -> Column:
         first = F.greatest(place - NEIGHBOURS, F.lit(0))
         before = F.array_join(F.slice("words", first + 1, place - first), " ")
-        found = F.struct(place.alias("place"), word.alias("word"), value.alias("value"), F.concat_ws(" ", before, F.regexp_extract(word, f"^(.*?){CANDIDATE}", 1)).alias("before"))
+        found = F.struct(place.alias("place"), before.alias("words_before"), F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split(word, CANDIDATE).alias("gaps"))
         return F.when((F.length(word) >= 16) & word.rlike(CANDIDATE) & word.rlike("[0-9]"), found)
 
-    found = words.select("document_key", F.inline(F.array_compact(F.transform("words", candidate))))
-    return found.filter(F.col("value").rlike("[0-9]"))
+    def candidate(value: Column, part: Column) -> Column:
+        first = F.greatest(part - NEIGHBOURS, F.lit(0))
+        earlier = F.zip_with(F.slice("gaps", first + 1, part - first), F.slice("values", first + 1, part - first), lambda gap, value: F.concat(gap, value))
+        inside = F.concat(F.array_join(earlier, ""), F.get("gaps", part))
+        before = F.concat_ws(" ", F.when(first == 0, F.col("words_before")), inside)
+        address = F.concat(F.element_at(F.split(inside, ENCLOSING), -1), value, F.element_at(F.split(F.get("gaps", part + 1), ENCLOSING), 1))
+        return F.when(value.rlike("[0-9]"), F.struct(part.alias("part"), value.alias("value"), before.alias("before"), address.alias("address")))
+
+    found = words.select("document_key", F.inline(F.array_compact(F.transform("words", matches))))
+    return found.select("document_key", "place", F.inline(F.array_compact(F.transform("values", candidate))))
 
 
 def frequent_words(documents: DataFrame, least: int = FREQUENT) -> DataFrame:
@@ -60,7 +74,7 @@ def frequent_words(documents: DataFrame, least: int = FREQUENT) -> DataFrame:
 def describe(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the columns in ``FEATURES`` to candidates."""
     value, length = F.col("value"), F.length("value")
-    candidates = keep(candidates.withColumn("finding", F.xxhash64("document_key", "place")), "secret-candidates")
+    candidates = keep(candidates.withColumn("finding", F.xxhash64("document_key", "place", "part")), "secret-candidates")
     parts = candidates.select("value").distinct().select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("([a-z]{4,})"))).alias("part"))
     covered = parts.join(dictionary, F.col("part") == F.col("dictionary_word")).groupBy("value").agg(F.sum(F.length("part")).alias("covered"))
     changes = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"
@@ -71,7 +85,7 @@ def describe(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
             "digits": F.regexp_count(value, F.lit("[0-9]")) / length,
             "distinct_characters": F.size(F.array_distinct(F.split(value, ""))).cast("double"),
             "dictionary_share": F.coalesce(F.col("covered") / length, F.lit(0.0)),
-            "in_path": F.col("word").rlike(r"://|@|/.*/|\.\w{2,4}\b").cast("double"),
+            "in_path": F.col("address").rlike(r"://|@|/.*/|\.\w{2,4}\b").cast("double"),
             "credential_words": F.regexp_count("before", F.lit(CREDENTIAL)).cast("double"),
         }
     )

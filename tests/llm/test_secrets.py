@@ -40,6 +40,34 @@ def test_masking_changes_secrets_only(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
 
 
+def test_every_match_of_a_word_is_a_candidate(spark):
+    # Made-up credentials in the forms of settings files, compact JSON and signed tokens.
+    a, b, c = (fake_key(i) for i in (7001, 7002, 7003))
+    texts = [
+        f"export AWS_SECRET_ACCESS_KEY={a} now",
+        f'{{"user_name_of_owner":"x","url":"https://example.com/{b}/a.html","token":"{a}"}}',
+        f"bearer: {a}.{b}.{c}",
+        " ".join([f"GITHUB_ACCESS_TOKEN={a}"] * 2),
+        ",".join(f"{i:020d}" for i in range(50)),
+    ]
+    got = find_candidates(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).orderBy("document_key", "place", "part").collect()
+    by_text = [[r for r in got if r.document_key == i] for i in range(len(texts))]
+    assert [r.value for r in by_text[0]] == [a] and by_text[0][0].before == "export AWS_SECRET_ACCESS_KEY="
+    assert [r.value for r in by_text[1]] == [f"com/{b}/a", a]
+    assert by_text[1][0].address == f"https://example.com/{b}/a.html" and by_text[1][1].address == a
+    assert by_text[1][1].before.endswith('.html","token":"')
+    assert [r.value for r in by_text[2]] == [a, b, c]
+    assert [(r.place, r.value) for r in by_text[3]] == [(0, a), (1, a)]
+    assert len(by_text[4]) == len({(r.place, r.part) for r in by_text[4]}) == 50
+
+
+def test_credentials_in_settings_are_masked(spark):
+    # Made-up credentials, each right after its variable's long name.
+    rows = corpus() + [(400 + i, f"AWS_SECRET_ACCESS_KEY={fake_key(8000 + i)}") for i in range(20)]
+    got = {r.document_key: r.text for r in mask_secrets(spark.createDataFrame(rows, SCHEMA).selectExpr("document_key AS doc_id", "text")).selectExpr("doc_id AS document_key", "text").collect()}
+    assert all(got[400 + i] == f"AWS_SECRET_ACCESS_KEY={MASK}" for i in range(20))
+
+
 def test_only_one_kind_of_label_and_empty_table(spark):
     assert all(r.is_secret for r in scan_secrets(spark.createDataFrame(corpus()[:5], SCHEMA)).collect())
     assert scan_secrets(spark.createDataFrame([], SCHEMA)).collect() == []
