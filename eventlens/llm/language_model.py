@@ -3,12 +3,14 @@
 The corpus's word counts, over all training documents, give a smoothed unigram
 score, and their head is the recurrent model's vocabulary.  The recurrent model
 predicts each word's class, then the word within its class.  It is fitted by
-truncated backpropagation on a bounded sample of documents, and reads a text
-window by window with its state carried on, so a score covers the whole text.
+truncated backpropagation: first on a small sample, then on all training
+documents in parallel, with the tasks' weights averaged after each round.  It
+reads a text window by window with its state carried on, so a score covers the
+whole text.
 
 Texts are lower-cased (A-Z) and split at ASCII white space; each ends with an
 end token, which is all that a null or empty text has.  Words outside the
-vocabulary get their share of such words if they are frequent, and are else
+vocabulary get their share of such words if training has them, and are else
 spelled byte by byte.  Words are known by a 64-bit hash.
 """
 
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,10 +36,20 @@ VOCABULARY = CLASSES * CLASSES
 HIDDEN = 24
 #: Steps that gradients go back, and that texts are read at a time.
 STEPS = 16
-#: Documents, about, that the recurrent model is fitted on, and its updates.
+#: Documents, about, that the recurrent model starts from, and its updates on them.
 SAMPLE = 3000
 UPDATES = 400
 STREAMS = 64
+#: Each round trains on its share of all documents, with so many tokens at a time.
+#: These make about ``ROUND_UPDATES`` updates or more, from parallel streams between the two bounds.
+ROUNDS = 4
+ROUND_UPDATES = 100
+ROUND_STREAMS = (8, 256)
+ROUND_TOKENS = 1 << 20
+#: Adam's rate in the first round; later rounds have a half, a third and so on.
+RATE = 0.005
+#: Tasks that add up the weights of a round.
+MERGERS = 8
 #: Most frequent words whose counts every task has; those of others are joined.
 COMMON = 200_000
 
@@ -110,33 +123,42 @@ class RecurrentModel:
         last, found = states[-1].copy(), {k: np.zeros_like(v) for k, v in self.weights.items()}
         flat = states.reshape(-1, HIDDEN)
         loss = -float(self.predict(flat, targets.ravel(), found).sum())
-        after, recurrent = np.zeros_like(state), self.weights["state"]
+        after, recurrent, errors = np.zeros_like(state), self.weights["state"], []
         for t in range(len(ids) - 1, -1, -1):
             before, u, hold, reset, new = kept[t]
             d = states[t] + after
             d_new = d * (1 - hold) * (1 - new * new)
             error = np.concatenate([d * (before - new) * hold * (1 - hold), d_new * u * reset * (1 - reset), d_new], 1)
-            np.add.at(found["inputs"], ids[t], error)
+            errors.append(error.copy())
             error[:, 2 * HIDDEN :] *= reset
             found["state"] += before.T @ error
             after = d * hold + error @ recurrent.T
+        read = ids[::-1].ravel()
+        order = np.argsort(read, kind="stable")
+        words, begins = np.unique(read[order], return_index=True)
+        found["inputs"][words] = np.add.reduceat(np.concatenate(errors)[order], begins)
         return loss, found, last
 
-    def fit(self, stream: np.ndarray, updates: int = UPDATES, rate: float = 0.01) -> None:
-        """Adam updates on consecutive windows of parallel streams cut from ``stream``."""
-        length = (len(stream) - 1) // STREAMS
-        if length < STEPS:
+    def fit(self, stream: np.ndarray, updates: int | None = None, rate: float = 0.01, streams: int = STREAMS) -> None:
+        """Adam updates on consecutive windows of parallel streams cut from ``stream``; without ``updates``, one pass over all of it."""
+        total = len(stream) - 1
+        if total < 1:
             return
-        ids, targets = (stream[k : k + length * STREAMS].reshape(STREAMS, length).T for k in (0, 1))
+        streams = min(streams, max(1, total // STEPS))
+        length = -(-total // streams)
+        # The last stream is filled up from the beginning.
+        ids, targets = (np.resize(x, (streams, length)).T for x in (stream[:-1], stream[1:]))
+        updates = updates or -(-length // STEPS)
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
-        state, at = np.zeros((STREAMS, HIDDEN), np.float32), 0
+        state, at = np.zeros((streams, HIDDEN), np.float32), 0
         for step in range(1, updates + 1):
-            if at + STEPS > length:
+            if at >= length:
                 state, at = np.zeros_like(state), 0
-            _, found, state = self.gradients(ids[at : at + STEPS], targets[at : at + STEPS], state)
+            now = ids[at : at + STEPS]
+            _, found, state = self.gradients(now, targets[at : at + STEPS], state)
             at += STEPS
             for k, g in found.items():
-                g /= STREAMS * STEPS / 8
+                g /= now.size / 8
                 first, second = moments[k]
                 first += 0.1 * (g - first)
                 second += 0.01 * (g * g - second)
@@ -172,7 +194,7 @@ class CorpusModel:
     counts: np.ndarray
     numbers: np.ndarray  # their numbers in the recurrent model; VOCABULARY - 1 for others
     shares: np.ndarray  # log10 of their shares among tokens outside the vocabulary
-    rare: float  # log10 of the share that is left for all other words
+    rare: float  # log10 of the share of a word seen once, which is also left for all unseen ones
     spelling: np.ndarray  # log10 of each byte's share, and of a word's end
     recurrent: RecurrentModel
 
@@ -193,10 +215,16 @@ def fit(documents: DataFrame, sample: int = SAMPLE) -> tuple[DataFrame, CorpusMo
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text.runs(batches):
-            word, n = np.unique(_tokens(run["text"])[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+            w, h, _ = _tokens(run["text"])
+            word, n = np.unique(h, return_counts=True)
+            letters = np.append(np.bincount(w.data, minlength=256), len(w.starts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(word.view(np.int64), np.arange(257))), pa.array(np.arange(len(word) + 257) >= len(word)), pa.array(np.append(n, letters))],
+                ["word", "is_letter", "n"],
+            )
 
-    counts = keep(documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    counted = keep(documents.select("text").mapInArrow(count, "word long, is_letter boolean, n long").groupBy("word", "is_letter").agg(F.sum("n").alias("n")), "word-counts")
+    counts = counted.filter("NOT is_letter").select("word", "n")
     total, distinct, texts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == 0, F.col("n"))), F.lit(0))).first()
     top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
     words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
@@ -207,8 +235,10 @@ def fit(documents: DataFrame, sample: int = SAMPLE) -> tuple[DataFrame, CorpusMo
         numbers[words == END] = 0
     order = np.argsort(words)
     outside = max(1, total - n[numbers < VOCABULARY - 1].sum())
-    rare = max(1, outside - n[numbers == VOCABULARY - 1].sum()) / (outside + 1)
-    model = CorpusModel(words[order], n[order], numbers[order], np.log10(np.maximum(n[order], 1) / (outside + 1)), math.log10(rare), np.zeros(257), RecurrentModel())
+    letters = np.ones(257)
+    for letter, _, times in counted.filter("is_letter").collect():
+        letters[letter] += times
+    model = CorpusModel(words[order], n[order], numbers[order], np.log10(np.maximum(n[order], 1) / (outside + 1)), -math.log10(outside + 1), np.log10(letters / letters.sum()), RecurrentModel())
 
     own = np.bincount(numbers, n, VOCABULARY)
     own[-1] = outside
@@ -216,20 +246,59 @@ def fit(documents: DataFrame, sample: int = SAMPLE) -> tuple[DataFrame, CorpusMo
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text.runs(batches):
-            w, h, first = _tokens(run["text"])
-            at, known = model.find(h)
+            at, known = model.find(_tokens(run["text"])[1])
             ids = np.where(known, model.numbers[at], VOCABULARY - 1).astype(np.int16)
-            letters = np.append(np.bincount(w.data, minlength=256), len(w.starts))
-            yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()]), pa.array([letters.astype(np.int64).tobytes()])], ["ids", "letters"])
+            yield pa.RecordBatch.from_arrays([pa.array(range(ROUNDS), pa.int32()), pa.array([x.tobytes() for x in np.array_split(ids, ROUNDS)], pa.binary())], ["round", "ids"])
 
     share = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    rows = documents.filter(share < F.lit(sample / max(1, texts))).select("text").mapInArrow(encode, "ids binary, letters binary").toPandas()
-    letters = 1 + sum((np.frombuffer(x, np.int64) for x in rows["letters"]), np.zeros(257, np.int64))
-    model.spelling = np.log10(letters / letters.sum())
-    model.recurrent.fit(np.frombuffer(b"".join(rows["ids"]), np.int16).astype(np.int64))
+    rows = documents.filter(share < F.lit(sample / max(1, texts))).select("text").mapInArrow(encode, "round int, ids binary").toPandas()
+    stream = np.frombuffer(b"".join(rows["ids"]), np.int16).astype(np.int64)
+    if len(stream) > STREAMS * STEPS:
+        model.recurrent.fit(stream, UPDATES)
+    encoded = keep(documents.select("text").mapInArrow(encode, "round int, ids binary"), "training-tokens")
+    for k in range(ROUNDS):
+        train_round(model.recurrent, encoded.filter(F.col("round") == k).select("ids"), int(model.numbers[model.words == END][0]), RATE / (k + 1))
     return counts, model, int(total), int(distinct)
 
 
+def train_round(model: RecurrentModel, encoded: DataFrame, end: int, rate: float) -> None:
+    """Train copies of ``model`` on all ``ids``, one in each task, and give it their average, weighted by tokens."""
+
+    def learn(own: RecurrentModel, held: list[np.ndarray], size: int) -> None:
+        own.fit(np.concatenate([[end], *held]), rate=rate, streams=int(np.clip(size // (STEPS * ROUND_UPDATES), *ROUND_STREAMS)))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, held, size, seen = deepcopy(model), [], 0, 0
+        for ids in (x for batch in batches for x in batch["ids"].to_pylist()):
+            held.append(np.frombuffer(ids, np.int16))
+            size += len(held[-1])
+            if size >= ROUND_TOKENS:
+                learn(own, held, size)
+                held, size, seen = [], 0, seen + size
+        if size:
+            learn(own, held, size)
+        if seen + size:
+            weights = np.concatenate([v.ravel() for v in own.weights.values()]).astype(np.float64)
+            yield pa.RecordBatch.from_arrays([pa.array([seen + size]), pa.array([(weights * (seen + size)).tobytes()])], ["tokens", "weights"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, weights = 0, np.zeros(sum(v.size for v in model.weights.values()))
+        for batch in batches:
+            for n, more in zip(batch["tokens"].to_pylist(), batch["weights"].to_pylist()):
+                tokens += n
+                weights += np.frombuffer(more)
+        if tokens:
+            yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([weights.tobytes()])], ["tokens", "weights"])
+
+    kinds = "tokens long, weights binary"
+    parts = encoded.mapInArrow(train, kinds).repartition(MERGERS).mapInArrow(add, kinds).toPandas()
+    if len(parts):
+        average, at = sum(map(np.frombuffer, parts["weights"])) / parts["tokens"].sum(), 0
+        for k, v in model.weights.items():
+            model.weights[k] = average[at : at + v.size].reshape(v.shape).astype(np.float32)
+            at += v.size
+
+
 def score_documents(documents: DataFrame, training: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Add to ``documents`` (with a ``text``) their tokens and log10 probabilities, learned from ``training``.
 
@@ -252,6 +321,7 @@ def score_documents(documents: DataFrame, training: DataFrame, sample: int = SAM
             spelled = np.concatenate([[0.0], np.cumsum(model.spelling[w.data])])
             spelled = np.insert(spelled[w.ends] - spelled[w.starts] + model.spelling[256] + model.rare, w.first[1:], 0.0)
             spelled = np.where(known, model.shares[at], spelled)
+            # Words that are not among the frequent ones count as unseen until they are joined.
             score = model.recurrent.score(ids, first, int(model.numbers[0])) / math.log(10) + text.sums(np.where(ids == VOCABULARY - 1, spelled, 0.0), first)
             rare = _distinct(doc[~known], h[~known])
             yield pa.RecordBatch.from_arrays(
@@ -261,18 +331,18 @@ def score_documents(documents: DataFrame, training: DataFrame, sample: int = SAM
                     pa.array(text.sums(n > 0, first)),
                     pa.array(text.sums(np.log10(n + 1.0), first)),
                     pa.array(score),
-                    text.lists(pa.StructArray.from_arrays([pa.array(rare[1].view(np.int64)), pa.array(rare[2].astype(np.int32))], ["word", "times"]), np.bincount(rare[0], minlength=len(run))),
+                    text.lists(pa.StructArray.from_arrays([pa.array(rare[1].view(np.int64)), pa.array(rare[2].astype(np.int32)), pa.array(spelled[~known][rare[3]])], ["word", "times", "spelled"]), np.bincount(rare[0], minlength=len(run))),
                 ],
                 [*carried, "n_tokens", "common_known", "common_log", "score", "rare"],
             )
 
-    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in carried), "n_tokens long, common_known long, common_log double, score double, rare array<struct<word long, times int>>"])
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in carried), "n_tokens long, common_known long, common_log double, score double, rare array<struct<word long, times int, spelled double>>"])
     scored = keep(documents.select(*carried, "text").mapInArrow(scan, schema).withColumn("document_row", F.monotonically_increasing_id()), "model-scores")
     rare = (
         scored.select("document_row", F.inline("rare"))
         .join(counts, "word")
         .groupBy("document_row")
-        .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_log"))
+        .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_log"), F.sum(F.col("times") * (F.log10("n") + model.rare - F.col("spelled"))).alias("rare_score"))
     )
     return scored.drop("rare").join(rare, "document_row", "left").select(
         *carried,
@@ -280,15 +350,15 @@ def score_documents(documents: DataFrame, training: DataFrame, sample: int = SAM
         (F.col("common_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0)) - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
 
 
-def _distinct(doc: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Documents, hashes and numbers of each document's distinct hashes."""
+def _distinct(doc: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Documents, hashes, numbers and first places of each document's distinct hashes."""
     order = np.lexsort((h, doc))
     doc, h = doc[order], h[order]
     begins = np.ones(len(h), bool)
     begins[1:] = (doc[1:] != doc[:-1]) | (h[1:] != h[:-1])
     at = np.flatnonzero(begins)
-    return doc[at], h[at], np.diff(np.append(at, len(h)))
+    return doc[at], h[at], np.diff(np.append(at, len(h))), order[at]

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 
+from eventlens.llm import language_model
 from eventlens.llm.language_model import HIDDEN, VOCABULARY, RecurrentModel, score_documents
 
 
@@ -59,6 +60,24 @@ def test_scores(spark, sentences):
     assert score[1] > score[2] + 2 and all(x < 0 for x in score.values())  # word order counts
 
 
+def test_recurrent_model_learns_from_documents_outside_the_sample(spark):
+    train = spark.createDataFrame([(i, "the quick fox jumps over a lazy dog near that old river bank " * 40) for i in range(600)], "doc_id long, text string")
+    rows = spark.createDataFrame([(1, "the quick fox jumps over a lazy dog"), (2, "dog lazy a over jumps fox quick the")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_documents(rows, train, sample=0).collect()}
+    assert score[1] > score[2] + 2
+
+
+def test_rare_training_words_count_as_seen(spark, monkeypatch):
+    train = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(i, 3000, i + 1))) for i in range(40)], "doc_id long, text string")
+    rows = spark.createDataFrame([(1, "w2999 w2998 w2998 w17"), (2, "w1 unseen w2500"), (3, None)], "doc_id long, text string")
+    scores = []
+    for common in (200_000, VOCABULARY + 10):
+        monkeypatch.setattr(language_model, "COMMON", common)
+        monkeypatch.setattr(language_model, "train_round", lambda *_: None)
+        scores.append([r.score for r in score_documents(rows, train, sample=0).orderBy("doc_id").collect()])
+    assert np.allclose(*scores, rtol=1e-6)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert score_documents(none, none).collect() == []
