@@ -96,25 +96,25 @@ def label_by_assignment(findings: DataFrame) -> DataFrame:
     return findings.withColumn("label", (F.col("before").rlike(ASSIGNED) & (F.col("in_path") == 0)).cast("double"))
 
 
-def fit_forest(labelled: DataFrame, bound: int = LABELLED) -> Transformer | None:
-    """A forest from findings with ``FEATURES`` and a ``label`` (1: secret); None unless both labels occur.
+def fit_forest(labelled: DataFrame, bound: int = LABELLED) -> Transformer | float:
+    """A forest from findings with ``FEATURES`` and a ``label`` (1: secret); the only label if just one occurs, and 1 if none does.
 
     Of more than ``bound`` findings, about so many are chosen by their value's hash.
     """
     labelled = labelled.filter("label is not null")
     sizes = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(sizes) < 2:
-        return None
+        return min(sizes, default=1.0)
     share = F.pmod(F.xxhash64("value", "finding"), F.lit(1_000_000)) / 1_000_000
     sample = labelled.filter(share < F.lit(float(bound)) / F.greatest(F.lit(bound), F.when(F.col("label") == 1, 2 * sizes.get(1.0, 0)).otherwise(2 * sizes.get(0.0, 0))))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample.select(*FEATURES, "label"))
     return RandomForestClassifier(numTrees=30, maxDepth=6, seed=7).fit(assembled)
 
 
-def judge(findings: DataFrame, forest: Transformer | None, threshold: float = 0.5) -> DataFrame:
-    """Add ``score`` and ``is_secret``; without a forest nothing is known to be false, so all stay."""
-    if forest is None:
-        return findings.withColumn("score", F.lit(1.0)).withColumn("is_secret", F.lit(True))
+def judge(findings: DataFrame, forest: Transformer | float, threshold: float = 0.5) -> DataFrame:
+    """Add ``score`` and ``is_secret``; in place of a forest, one score may hold for all findings."""
+    if isinstance(forest, float):
+        return findings.withColumn("score", F.lit(forest)).withColumn("is_secret", F.lit(forest >= threshold))
     scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(findings))
     return scored.withColumn("score", vector_to_array("probability")[1]).withColumn("is_secret", F.col("score") >= threshold).drop("features", "rawPrediction", "probability", "prediction")
 

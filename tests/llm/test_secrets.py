@@ -68,6 +68,11 @@ def test_credentials_in_settings_are_masked(spark):
     assert all(got[400 + i] == f"AWS_SECRET_ACCESS_KEY={MASK}" for i in range(20))
 
 
+def test_nothing_is_masked_without_assigned_credentials(spark):
+    docs = spark.createDataFrame(corpus()[60:], "doc_id long, text string")
+    assert sorted(mask_secrets(docs).collect()) == sorted(docs.collect())
+
+
 def test_only_one_kind_of_label_and_empty_table(spark):
     assert all(r.is_secret for r in scan_secrets(spark.createDataFrame(corpus()[:5], SCHEMA)).collect())
     assert scan_secrets(spark.createDataFrame([], SCHEMA)).collect() == []
