@@ -85,15 +85,18 @@ def describe(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
             "digits": F.regexp_count(value, F.lit("[0-9]")) / length,
             "distinct_characters": F.size(F.array_distinct(F.split(value, ""))).cast("double"),
             "dictionary_share": F.coalesce(F.col("covered") / length, F.lit(0.0)),
-            "in_path": F.col("address").rlike(r"://|@|/.*/|\.\w{2,4}\b").cast("double"),
+            "in_path": F.col("address").rlike(r"://|\.\w{2,4}\b").cast("double"),
             "credential_words": F.regexp_count("before", F.lit(CREDENTIAL)).cast("double"),
         }
     )
 
 
 def label_by_assignment(findings: DataFrame) -> DataFrame:
-    """Label findings for want of reviewed ones: secret if assigned to a credential's name."""
-    return findings.withColumn("label", (F.col("before").rlike(ASSIGNED) & (F.col("in_path") == 0)).cast("double"))
+    """Label findings for want of reviewed ones: secret if assigned to a credential's name.
+
+    An assigned path or address may be either, so it has no label.
+    """
+    return findings.withColumn("label", F.when(~F.col("before").rlike(ASSIGNED), 0.0).when(F.col("in_path") == 0, 1.0))
 
 
 def fit_forest(labelled: DataFrame, bound: int = LABELLED) -> Transformer | float:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from eventlens.llm.secrets import MASK, find_candidates, mask_secrets, scan_secrets
+from eventlens.llm.secrets import MASK, describe, find_candidates, frequent_words, label_by_assignment, mask_secrets, scan_secrets
 
 SCHEMA = "document_key long, text string"
 
@@ -68,6 +68,15 @@ def test_credentials_in_settings_are_masked(spark):
     assert all(got[400 + i] == f"AWS_SECRET_ACCESS_KEY={MASK}" for i in range(20))
 
 
+def test_labels_of_assigned_values(spark):
+    # Made-up credentials; keys in base64 often have slashes.
+    key = fake_key(1)
+    texts = [f"secret = {key[:9]}/{key[9:20]}/{key[20:]}", f"token={key}@host", f"key: {key}.json", f"number {key}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    got = label_by_assignment(describe(find_candidates(docs), frequent_words(docs))).collect()
+    assert {r.document_key: r.label for r in got} == {0: 1.0, 1: 1.0, 2: None, 3: 0.0}
+
+
 def test_nothing_is_masked_without_assigned_credentials(spark):
     docs = spark.createDataFrame(corpus()[60:], "doc_id long, text string")
     assert sorted(mask_secrets(docs).collect()) == sorted(docs.collect())
