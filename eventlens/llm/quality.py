@@ -34,6 +34,7 @@ FENCE = 4.0
 MIN_GROUP = 200
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+COUNTS = [*MEASURES, "n_lines"]
 _SYMBOL = np.array([b in SYMBOLS for b in range(256)])
 _FIRST_BYTE = np.array([b & 0xC0 != 0x80 for b in range(256)])
 _NOT_NEWLINE = np.array([b != 0x0A for b in range(256)])
@@ -57,7 +58,7 @@ def _repeated(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def measure(texts: pa.Array) -> dict[str, np.ndarray]:
-    """The counts in ``MEASURES`` for every text."""
+    """The counts in ``COUNTS`` for every text; only lines with a word count."""
     w = text.words(texts)
     _, offsets = text.utf8(texts)
     h, doc = text.word_hashes(w), w.doc()
@@ -81,6 +82,7 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_symbols": _per_byte(_SYMBOL[w.data], offsets),
         "n_dup_lines": np.bincount(line_doc[again], minlength=len(texts)),
         "n_repeat_words": text.sums(covered[: len(h)], w.first),
+        "n_lines": np.bincount(line_doc, minlength=len(texts)),
     }
 
 
@@ -88,7 +90,7 @@ def _rates() -> dict[str, Column]:
     words = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
     return {
         "symbol_rate": F.col("n_symbols") / words,
-        "duplicate_line_rate": F.col("n_dup_lines") / words,
+        "duplicate_line_rate": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "repeat_rate": F.col("n_repeat_words") / words,
         "word_length": F.col("word_chars") / words,
     }
@@ -134,12 +136,12 @@ def judge_quality(documents: DataFrame, fence: float = FENCE, min_group: int = M
         for run in text.runs(batches):
             m = measure(run["text"])
             yield pa.RecordBatch.from_arrays(
-                [run["doc_id"], run["lang"], run["source"], *(pa.array(m[k].astype(np.int64)) for k in MEASURES)],
-                ["doc_id", "lang", "source", *MEASURES],
+                [run["doc_id"], run["lang"], run["source"], *(pa.array(m[k].astype(np.int64)) for k in COUNTS)],
+                ["doc_id", "lang", "source", *COUNTS],
             )
 
     kinds = {f.name: f.dataType.simpleString() for f in documents.schema}
-    schema = ", ".join([*(f"{c} {kinds[c]}" for c in ("doc_id", "lang", "source")), *(f"{m} long" for m in MEASURES)])
+    schema = ", ".join([*(f"{c} {kinds[c]}" for c in ("doc_id", "lang", "source")), *(f"{m} long" for m in COUNTS)])
     measured = documents.select("doc_id", "lang", "source", "text").mapInArrow(scan, schema)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = keep(measured.withColumn("base_failed", failed).withColumns(_rates()), "quality-measures")
@@ -149,5 +151,5 @@ def judge_quality(documents: DataFrame, fence: float = FENCE, min_group: int = M
         measured.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
         .withColumn("failed_rules", F.coalesce(outside, F.array().cast("array<string>")))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-        .drop("of_lang", "of_source", "bounds")
+        .drop("of_lang", "of_source", "bounds", "n_lines")
     )

@@ -36,5 +36,16 @@ def test_outliers_of_their_own_group_fail(spark, sentences):
     assert all(got[i].kept and got[1000 + i].kept for i in range(300))
 
 
+def test_repeated_lines_fail(spark):
+    # Made-up pages of ten-word lines; in the last one, a third of the lines are copies.
+    def page(i, copies):
+        lines = [" ".join(f"w{i}x{k}x{j}" for j in range(10)) for k in range(20)]
+        return "\n".join(lines + lines[:copies])
+
+    rows = [(i, page(i, 0), "en", "web") for i in range(300)] + [(300, page(300, 10), "en", "web")]
+    got = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert "duplicate_line_rate" in got[300].failed_rules and all(got[i].kept for i in range(300))
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).collect() == []
