@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontaminate, language_id, language_model, near_duplicates, packing, quality, secrets, substrings, token_blocks, warc
+from eventlens.llm import decontaminate, hard_negatives, language_id, language_model, manifest, near_duplicates, packing, quality, secrets, sharding, substrings, token_blocks, warc
 from eventlens.llm.storage import keep
 from eventlens.plans.partitioning import spread
 from eventlens.session import run_dir
@@ -95,3 +95,40 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     training = _documents(spark, tables_dir, "doc_id", "text").filter(~held_out)
     return language_model.score_documents(_documents(spark, tables_dir, "doc_id", "text").withColumn("held_out", held_out), training)
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
+    """All documents written to shuffled shards with row counts that differ by one at most, and read back."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    written = sharding.write_shards(documents, run_dir(spark, "shards"), shards)
+    text = F.coalesce(F.col("document.text"), F.lit(""))
+    return written.select(
+        "document.doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, whose label every seventh row has shifted by one."""
+    label = F.col("label").cast("long")
+    label = F.when(F.col("vec_id") % 7 == 0, (label + 1) % 10).otherwise(label)
+    rows = read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), hard_negatives.quantized("embedding", 256).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a table in which every third text has lost its capitals."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.translate("text", letters, letters.lower())).otherwise(F.col("text"))
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    documents = _documents(spark, tables_dir, *columns, "text")
+    leaves = documents.select("doc_id", "lang", manifest.digest(*columns, "text").alias("leaf"), manifest.digest(*columns, changed).alias("found"))
+    proven = manifest.prove(leaves, group="lang", order="doc_id")
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    folded = proven.select("row.doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), manifest.fold("row.found", "proof").alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
