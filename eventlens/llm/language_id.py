@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from eventlens.llm import text
+from eventlens.llm.storage import share
 
 UNDETERMINED = "und"
 #: Texts of each language, about, and its most frequent words that the model is fitted on.
@@ -38,7 +39,9 @@ PIECE = 12
 PART = 32
 _UNSEEN = 1e-7
 _LETTERS = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
+#: Words that a worker remembers, some 30 bytes each, and new ones that it scores at a time.
 _REMEMBERED = 1_000_000
+_AT_ONCE = 20_000
 
 
 def _piece_hashes(data: np.ndarray, starts: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
@@ -125,17 +128,20 @@ class LanguageModel:
 
     def word_scores(self, w: text.Words) -> np.ndarray:
         """Per word and language, its log-likelihood; known words are remembered by the worker."""
-        known = text.once_per_worker("language scores", dict)
-        if known.get("model") != self.name or len(known["keys"]) > _REMEMBERED:
-            known.update(model=self.name, keys=np.zeros(0, np.uint64), scores=np.zeros((0, len(self.languages)), np.float32))
+        known = text.once_per_worker(f"language scores {self.name}", dict)
+        if not known or len(known["keys"]) > _REMEMBERED:
+            known.update(keys=np.zeros(0, np.uint64), scores=np.zeros((0, len(self.languages)), np.float32))
         keys, first, number = np.unique(text.word_hashes(w), return_index=True, return_inverse=True)
-        new = ~np.isin(keys, known["keys"], assume_unique=True)
-        if new.any():
-            lattice = Lattice(text.Words(w.data, w.starts[first[new]], w.ends[first[new]], w.first), self.keys, self.numbers)
+        new = np.flatnonzero(~np.isin(keys, known["keys"], assume_unique=True))
+        if len(new):
+            scores = [known["scores"]]
+            for at in range(0, len(new), _AT_ONCE):
+                word = first[new[at : at + _AT_ONCE]]
+                lattice = Lattice(text.Words(w.data, w.starts[word], w.ends[word], w.first), self.keys, self.numbers)
+                scores.append(np.log(lattice.forward(self.p)[lattice.last]).astype(np.float32))
             merged = np.concatenate([known["keys"], keys[new]])
             order = np.argsort(merged)
-            scores = np.log(lattice.forward(self.p)[lattice.last]).astype(np.float32)
-            known.update(keys=merged[order], scores=np.concatenate([known["scores"], scores])[order])
+            known.update(keys=merged[order], scores=np.concatenate(scores)[order])
         return known["scores"][np.searchsorted(known["keys"], keys)][number]
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -206,10 +212,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
     """Add ``lang_pred`` and ``score`` to documents with a ``text``; only the text is used."""
     carried = [c for c in documents.columns if c not in ("lang_pred", "score")]
     kinds = {f.name: f.dataType.simpleString() for f in documents.schema}
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # vocabulary times languages
+    shared = share(documents.sparkSession, model)  # vocabulary times languages
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = shared()
         for run in text.runs(batches):
             known = pc.fill_null(pc.match_substring_regex(run["text"], r"\p{L}"), False).to_numpy(zero_copy_only=False)
             if model is None or not known.any():

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import text
-from eventlens.llm.storage import keep
+from eventlens.llm.storage import keep, share
 
 #: The end token's place among word hashes.
 END = np.uint64(0)
@@ -36,6 +36,9 @@ VOCABULARY = CLASSES * CLASSES
 HIDDEN = 24
 #: Steps that gradients go back, and that texts are read at a time.
 STEPS = 16
+#: Words that scoring predicts at a time, and bytes of text that it reads in parallel.
+TOGETHER = 1 << 15
+SCORED_BYTES = 8 << 20
 #: Documents, about, that the recurrent model starts from, and its updates on them.
 SAMPLE = 3000
 UPDATES = 400
@@ -48,19 +51,31 @@ ROUND_STREAMS = (8, 256)
 ROUND_TOKENS = 1 << 20
 #: Adam's rate in the first round; later rounds have a half, a third and so on.
 RATE = 0.005
-#: Tasks that add up the weights of a round.
-MERGERS = 8
+#: Tasks whose weights one task adds up, and sums that the driver takes.
+MERGED = 64
 #: Most frequent words whose counts every task has; those of others are joined.
 COMMON = 200_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+    """The logistic function, written into ``x``."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
+def _softmax(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log-probability of each target, and all values' exponentials with their sums."""
+    x = states @ weights
+    x += bias
+    # States lie between -1 and 1, so small weights can't overflow.
+    if np.abs(weights).sum(0).max() + np.abs(bias).max() > 80:
+        x -= x.max(1, keepdims=True)
+    picked = x[np.arange(len(x)), target]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    return picked - np.log(total), x, total
 
 
 class RecurrentModel:
@@ -81,35 +96,38 @@ class RecurrentModel:
     def read(self, ids: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
         """States after each row of ``ids`` (steps, texts), and what backpropagation needs."""
         inputs, recurrent = self.weights["inputs"], self.weights["state"]
-        states, kept = np.empty((len(ids), *state.shape), np.float32), []
+        states, kept = np.empty((len(ids), *state.shape), state.dtype), []
         for t, now in enumerate(ids):
             x, u = inputs[now], state @ recurrent
             gates = _sigmoid(x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])
             hold, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(x[:, 2 * HIDDEN :] + reset * u[:, 2 * HIDDEN :])
+            new = reset * u[:, 2 * HIDDEN :]
+            new += x[:, 2 * HIDDEN :]
+            np.tanh(new, out=new)
             kept.append((state, u[:, 2 * HIDDEN :], hold, reset, new))
-            state = states[t] = new + hold * (state - new)
+            state = np.subtract(state, new, out=states[t])
+            state *= hold
+            state += new
         return states, kept
 
     def predict(self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None) -> np.ndarray:
         """Natural log-probability of each target; with ``gradients``, also fills these and replaces ``states`` by theirs."""
         w, group, member = self.weights, targets // CLASSES, targets % CLASSES
-        rows = np.arange(len(targets))
-        by_class = _log_softmax(states @ w["classes"] + w["class_bias"])
-        out, back = by_class[rows, group].copy(), None
+        out, error, total = _softmax(states, w["classes"], w["class_bias"], group)
+        back = None
         if gradients is not None:
-            error = np.exp(by_class)
-            error[rows, group] -= 1
+            error /= total[:, None]
+            error[np.arange(len(targets)), group] -= 1
             gradients["classes"], gradients["class_bias"] = states.T @ error, error.sum(0)
             back = error @ w["classes"].T
         order = np.argsort(group, kind="stable")
         cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
         for k in np.flatnonzero(np.diff(cuts)).tolist():
             own = order[cuts[k] : cuts[k + 1]]
-            inside = _log_softmax(states[own] @ w["words"][k] + w["word_bias"][k])
-            out[own] += inside[np.arange(len(own)), member[own]]
+            inside, error, total = _softmax(states[own], w["words"][k], w["word_bias"][k], member[own])
+            out[own] += inside
             if back is not None:
-                error = np.exp(inside)
+                error /= total[:, None]
                 error[np.arange(len(own)), member[own]] -= 1
                 gradients["words"][k], gradients["word_bias"][k] = states[own].T @ error, error.sum(0)
                 back[own] += error @ w["words"][k].T
@@ -172,15 +190,22 @@ class RecurrentModel:
         previous = np.concatenate([[end], ids[:-1]])
         previous[first[:-1]] = end
         state, out = np.zeros((len(size), HIDDEN), np.float32), np.zeros(len(size))
-        for at in range(0, int(size.max(initial=0)), STEPS):
+        held, waiting = [], 0
+        longest = int(size.max(initial=0))
+        for at in range(0, longest, STEPS):
             live = int(np.searchsorted(-size, -at))
             place = begins[:live] + at + np.arange(STEPS)[:, None]
             real = at + np.arange(STEPS)[:, None] < size[:live]
             place = np.where(real, place, begins[:live])
             states, _ = self.read(previous[place], state[:live])
             state = states[-1]
-            row = np.broadcast_to(np.arange(live), place.shape)[real]
-            out[:live] += np.bincount(row, self.predict(states[real], ids[place[real]]), live)
+            held.append((np.broadcast_to(np.arange(live), place.shape)[real], states[real], ids[place[real]]))
+            waiting += len(held[-1][0])
+            # Late windows have few texts left, so words are predicted from many windows at once.
+            if waiting >= TOGETHER or at + STEPS >= longest:
+                row, read, targets = (np.concatenate(x) for x in zip(*held))
+                out += np.bincount(row, self.predict(read, targets), len(size))
+                held, waiting = [], 0
         result = np.empty_like(out)
         result[order] = out
         return result
@@ -291,7 +316,13 @@ def train_round(model: RecurrentModel, encoded: DataFrame, end: int, rate: float
             yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([weights.tobytes()])], ["tokens", "weights"])
 
     kinds = "tokens long, weights binary"
-    parts = encoded.mapInArrow(train, kinds).repartition(MERGERS).mapInArrow(add, kinds).toPandas()
+    trained, parts = encoded.mapInArrow(train, kinds), encoded.rdd.getNumPartitions()
+    while parts > 1:
+        parts = -(-parts // MERGED)
+        trained = trained.repartition(parts).mapInArrow(add, kinds)
+        if parts <= MERGED // 8:
+            break
+    parts = trained.toPandas()
     if len(parts):
         average, at = sum(map(np.frombuffer, parts["weights"])) / parts["tokens"].sum(), 0
         for k, v in model.weights.items():
@@ -306,14 +337,14 @@ def score_documents(documents: DataFrame, training: DataFrame, sample: int = SAM
     ``base_score`` (unigrams) and ``score`` (recurrent model); drops the text.
     """
     counts, model, total, distinct = fit(training, sample)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     carried = [c for c in documents.columns if c not in ("text", "document_row", "common_known", "common_log", "rare", *added)]
     kinds = {f.name: f.dataType.simpleString() for f in documents.schema}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for run in text.runs(batches):
+        model = shared()
+        for run in text.runs(batches, size=SCORED_BYTES):
             w, h, first = _tokens(run["text"])
             at, known = model.find(h)
             n, doc = np.where(known, model.counts[at], 0), np.repeat(np.arange(len(run)), np.diff(first))

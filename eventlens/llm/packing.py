@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +82,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, lengths: Sequence[int]
             return
         parts = pa.Table.from_batches(batches).combine_chunks()
         size = parts["n_tokens"].to_numpy()
-        order = np.lexsort((parts["part_start"].to_numpy(), parts["doc_id"].fill_null(-1).to_numpy(), -size))
+        # Ids of any kind are ordered by their rank.
+        order = np.lexsort((parts["part_start"].to_numpy(), pc.rank(parts["doc_id"], tiebreaker="dense").to_numpy(), -size))
         bins, places, filled = best_fit(size[order].tolist(), lengths)
         bins = np.array(bins)
         parts = parts.take(pa.array(order))

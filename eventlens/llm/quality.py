@@ -145,7 +145,8 @@ def judge_quality(documents: DataFrame, fence: float = FENCE, min_group: int = M
     measured = documents.select("doc_id", "lang", "source", "text").mapInArrow(scan, schema)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = keep(measured.withColumn("base_failed", failed).withColumns(_rates()), "quality-measures")
-    limits = thresholds(measured, fence, min_group).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
+    # The sketches choose at random, so thresholds are written for all tasks, repeated ones too, to judge alike.
+    limits = keep(thresholds(measured, fence, min_group), "quality-thresholds").withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
     outside = F.array_compact(F.array(*(F.when((F.col(r) < F.col(f"bounds.{r}.low")) | (F.col(r) > F.col(f"bounds.{r}.high")), F.lit(r)) for r in RATES)))
     return (
         measured.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")

@@ -3,8 +3,8 @@
 Candidates are long strings of key characters with a digit.  The forest sees a
 candidate's length, how its characters change between kinds, how much of it
 the corpus's frequent words cover, whether it belongs to a path or address,
-and whether neighbouring words speak of credentials.  It learns from labelled
-findings.  Everything runs as DataFrame operations.
+and whether neighbouring words speak of credentials or of digests.  It learns
+from labelled findings.  Everything runs as DataFrame operations.
 
 A null or empty text has no candidates.  Repeated rows give each finding once
 per row.
@@ -13,28 +13,32 @@ per row.
 from __future__ import annotations
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.storage import keep
+from eventlens.session import run_dir
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
 SPACE = r"[\x20\x09-\x0D]+"
 #: What an address or path ends at, besides a space.
 ENCLOSING = r"[\"'`,;<>(){}\[\]|]"
 CREDENTIAL = r"(?i)(key|token|secret|passw|pwd|auth|credential|bearer)"
-#: A credential's name, then an equals sign or colon, right before the candidate or the parts that dots join to it.
-ASSIGNED = r"(?i)(key|token|secret|passw\w*|pwd|auth\w*|credential\w*)\W{0,9}[=:]\W*(\w[\w+/\-]*\.){0,2}$"
+DIGEST = r"(?i)(sha-?\d|md5|hash|digest|checksum|commit|revision|etag|uuid|fingerprint)"
+#: An assignment right before the candidate or the parts that dots join to it, with the assigned name.
+ASSIGNED = r"([\w.\-]*)[\"'`]?\s{0,3}[=:]\s{0,3}[\"'`]?(?:\w[\w+/\-]*\.){0,2}$"
+#: How the credentials of well-known services begin, as these publish it.
+ISSUED = r"^(AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|xox[abeoprs]-|[prs]k_(live|test)_|npm_|pypi-|dop_v1_|eyJ)"
 NEIGHBOURS = 3
 
 #: The forest is fitted on about so many labelled findings.
 LABELLED = 20_000
 #: Occurrences that make a word of the corpus count as a dictionary word.
 FREQUENT = 100
-FEATURES = ["length", "transitions", "digits", "distinct_characters", "dictionary_share", "in_path", "credential_words"]
+FEATURES = ["length", "transitions", "digits", "distinct_characters", "dictionary_share", "in_path", "credential_words", "digest_words"]
 MASK = "<secret>"
 
 
@@ -87,16 +91,22 @@ def describe(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
             "dictionary_share": F.coalesce(F.col("covered") / length, F.lit(0.0)),
             "in_path": F.col("address").rlike(r"://|\.\w{2,4}\b").cast("double"),
             "credential_words": F.regexp_count("before", F.lit(CREDENTIAL)).cast("double"),
+            "digest_words": F.regexp_count("before", F.lit(DIGEST)).cast("double"),
         }
     )
 
 
-def label_by_assignment(findings: DataFrame) -> DataFrame:
-    """Label findings for want of reviewed ones: secret if assigned to a credential's name.
+def label_by_evidence(findings: DataFrame) -> DataFrame:
+    """Label findings for want of reviewed ones, by evidence that is no feature: how a value begins and whether it is assigned.
 
-    An assigned path or address may be either, so it has no label.
+    A value that begins as a known service's credentials is a secret, and so is
+    one assigned to any name but that of a digest.  What stands in running text
+    is none, and neither is a number.  An assigned path or address may be either, so it has no label.
     """
-    return findings.withColumn("label", F.when(~F.col("before").rlike(ASSIGNED), 0.0).when(F.col("in_path") == 0, 1.0))
+    name = F.regexp_extract("before", ASSIGNED, 1)
+    assigned = F.col("before").rlike(ASSIGNED)
+    label = F.when(F.col("value").rlike(ISSUED), 1.0).when(~assigned | name.rlike(DIGEST) | ~F.col("value").rlike("[A-Za-z]"), 0.0).when(F.col("in_path") == 0, 1.0)
+    return findings.withColumn("label", label)
 
 
 def fit_forest(labelled: DataFrame, bound: int = LABELLED) -> Transformer | float:
@@ -111,7 +121,11 @@ def fit_forest(labelled: DataFrame, bound: int = LABELLED) -> Transformer | floa
     share = F.pmod(F.xxhash64("value", "finding"), F.lit(1_000_000)) / 1_000_000
     sample = labelled.filter(share < F.lit(float(bound)) / F.greatest(F.lit(bound), F.when(F.col("label") == 1, 2 * sizes.get(1.0, 0)).otherwise(2 * sizes.get(0.0, 0))))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample.select(*FEATURES, "label"))
-    return RandomForestClassifier(numTrees=30, maxDepth=6, seed=7).fit(assembled)
+    forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=7).fit(assembled)
+    # A stored forest has no training summary, which would tie the tasks to this session.
+    folder = run_dir(labelled.sparkSession, "secret-forest")
+    forest.write().save(folder)
+    return RandomForestClassificationModel.load(folder)
 
 
 def judge(findings: DataFrame, forest: Transformer | float, threshold: float = 0.5) -> DataFrame:
@@ -126,19 +140,20 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> Dat
     """All findings of ``documents`` (document_key, text) with their score and verdict.
 
     ``labelled`` has reviewed findings with ``FEATURES``, ``value``,
-    ``finding`` and ``label``; without it, labels come from assignments.
+    ``finding`` and ``label``; without it, labels come from ``label_by_evidence``.
     """
     findings = keep(describe(find_candidates(documents), frequent_words(documents)), "secret-findings")
-    forest = fit_forest(labelled if labelled is not None else label_by_assignment(findings))
+    forest = fit_forest(labelled if labelled is not None else label_by_evidence(findings))
     return judge(findings, forest)
 
 
 def mask_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``MASK``; nothing else changes."""
-    keyed = documents.withColumn("document_key", F.xxhash64("text"))
-    secrets = scan_secrets(keyed.select("document_key", "text"), labelled).filter("is_secret")
+    # The documents' own columns stay in a struct, so their names can't clash with those used here.
+    keyed = documents.select(F.xxhash64("text").alias("document_key"), F.struct("*").alias("document"))
+    secrets = scan_secrets(keyed.select("document_key", F.col("document.text").alias("text")), labelled).filter("is_secret")
     # Longer values first, as one may contain another.
     values = secrets.groupBy("document_key").agg(F.collect_set(F.struct(-F.length("value"), "value")).alias("secret_values"))
-    masked = F.aggregate(F.array_sort("secret_values"), F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(MASK)))
-    joined = keyed.join(values, "document_key", "left").withColumn("text", F.when(F.col("secret_values").isNull(), F.col("text")).otherwise(masked))
-    return joined.select(*documents.columns)
+    masked = F.aggregate(F.array_sort("secret_values"), F.col("document.text"), lambda text, s: F.replace(text, s["value"], F.lit(MASK)))
+    text = F.when(F.col("secret_values").isNull(), F.col("document.text")).otherwise(masked)
+    return keyed.join(values, "document_key", "left").select(F.col("document").withField("text", text).alias("document")).select("document.*")

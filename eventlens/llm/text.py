@@ -154,8 +154,9 @@ def lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
 
 
 def once_per_worker(name: str, make: Callable[[], object]) -> object:
-    """An object kept as long as the Python worker lives, so later tasks don't build it again."""
-    kept = sys.modules.setdefault("eventlens_worker", types.ModuleType("eventlens_worker")).__dict__
-    if name not in kept:
-        kept[name] = make()
-    return kept[name]
+    """An object that the Python worker keeps for later tasks, until an object of another name is asked for."""
+    kept = sys.modules.setdefault("eventlens_worker", types.ModuleType("eventlens_worker"))
+    if getattr(kept, "held", (None,))[0] != name:
+        kept.held = None
+        kept.held = name, make()
+    return kept.held[1]

@@ -2,16 +2,18 @@
 
 Made for vocabularies whose pre-tokenizer drops white space, parts letters from
 punctuation and lower-cases A-Z, so that a text's ids are those of its pieces
-in order.  Pieces are known by a 64-bit hash.  Special tokens' strings in a
-text are ordinary text.
+in order.  Pieces are known by a 64-bit hash.  A special token's string in a
+text is that token, as when the tokenizer encodes the text.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from eventlens.llm import text
@@ -54,7 +56,9 @@ class PieceEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        # Longer strings first, as one may begin with another.
+        self.pattern = "|".join(re.escape(x) for x in sorted(self.special, key=len, reverse=True))
         self.forget()
 
     def forget(self) -> None:
@@ -86,16 +90,32 @@ class PieceEncoder:
         return self.begins[at][number], self.counts[at][number]
 
 
+    def apart(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The texts cut around special tokens, each text's first part, and each part's id if it was such a token, else -1."""
+        if not self.special or not pc.any(pc.match_substring_regex(texts, self.pattern)).as_py():
+            return texts, np.arange(len(texts) + 1), np.full(len(texts), -1)
+        parts = [re.split(f"({self.pattern})", x or "") for x in texts.to_pylist()]
+        flat = [x for own in parts for x in own]
+        ids = np.array([self.special.get(x, -1) for x in flat])
+        return pa.array(["" if x in self.special else x for x in flat], pa.string()), np.cumsum([0, *map(len, parts)]), ids
+
+
 def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """All texts' ids in order, and how many each text has (null: none)."""
     encoder = text.once_per_worker(f"encoder {path}", lambda: PieceEncoder(path))
-    w = pieces(texts)
+    parts, first, special = encoder.apart(texts)
+    w = pieces(parts)
     begins, counts = encoder.find(w)
-    return gather(encoder.ids, begins, counts).astype(np.uint32), text.sums(counts, w.first)
+    ids, counts = gather(encoder.ids, begins, counts).astype(np.uint32), text.sums(counts, w.first)
+    at = np.flatnonzero(special >= 0)
+    ids = np.insert(ids, np.cumsum(counts)[at], special[at])
+    counts[at] = 1
+    return ids, text.sums(counts, first)
 
 
 def count(texts: pa.Array, path: str) -> np.ndarray:
     """How many ids each text has."""
     encoder = text.once_per_worker(f"encoder {path}", lambda: PieceEncoder(path))
-    w = pieces(texts)
-    return text.sums(encoder.find(w)[1], w.first)
+    parts, first, special = encoder.apart(texts)
+    w = pieces(parts)
+    return text.sums(text.sums(encoder.find(w)[1], w.first) + (special >= 0), first)

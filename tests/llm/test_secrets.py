@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 
-from eventlens.llm.secrets import MASK, describe, find_candidates, frequent_words, label_by_assignment, mask_secrets, scan_secrets
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
+from eventlens.llm.secrets import MASK, describe, find_candidates, frequent_words, label_by_evidence, mask_secrets, scan_secrets
 
 SCHEMA = "document_key long, text string"
 
@@ -68,13 +72,19 @@ def test_credentials_in_settings_are_masked(spark):
     assert all(got[400 + i] == f"AWS_SECRET_ACCESS_KEY={MASK}" for i in range(20))
 
 
-def test_labels_of_assigned_values(spark):
+def fake_base64(i: int) -> str:
+    """A made-up credential in letters of both cases."""
+    return base64.b64encode(hashlib.sha256(str(i).encode()).digest()).decode().rstrip("=")
+
+
+def test_labels_by_evidence(spark):
     # Made-up credentials; keys in base64 often have slashes.
     key = fake_key(1)
     texts = [f"secret = {key[:9]}/{key[9:20]}/{key[20:]}", f"token={key}@host", f"key: {key}.json", f"number {key}"]
+    texts += [f'"shard" : "{key}"', f'"commit_sha1": "{key}"', f"use ghp_{key[:36]} here", "account = 1234567890123456", f"the key {key}"]
     docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
-    got = label_by_assignment(describe(find_candidates(docs), frequent_words(docs))).collect()
-    assert {r.document_key: r.label for r in got} == {0: 1.0, 1: 1.0, 2: None, 3: 0.0}
+    got = label_by_evidence(describe(find_candidates(docs), frequent_words(docs))).collect()
+    assert {r.document_key: r.label for r in got} == {0: 1.0, 1: 1.0, 2: None, 3: 0.0, 4: 1.0, 5: 0.0, 6: 1.0, 7: 0.0, 8: 0.0}
 
 
 def test_nothing_is_masked_without_assigned_credentials(spark):
@@ -86,3 +96,27 @@ def test_only_one_kind_of_label_and_empty_table(spark):
     assert all(r.is_secret for r in scan_secrets(spark.createDataFrame(corpus()[:5], SCHEMA)).collect())
     assert scan_secrets(spark.createDataFrame([], SCHEMA)).collect() == []
     assert find_candidates(spark.createDataFrame([(1, "a" * 40)], SCHEMA)).collect() == []
+
+
+def test_forest_decides_beyond_credential_words(spark):
+    # Made-up credentials with and without a credential's name, and digests beside the word "key".
+    rows = [(i, f'connect with {["token", "upstream", "payload"][i % 3]} = "{fake_base64(i)}" as before') for i in range(90)]
+    rows += [(100 + i, f'the cache key of {["commit", "checksum"][i % 2]} {fake_key(i)} was found') for i in range(90)]
+    held_out = [(200 + i, f"please write {fake_base64(900 + i)} into the form") for i in range(8)] + [(300 + i, f"this key digest {fake_key(900 + i)} today") for i in range(8)]
+    got = scan_secrets(spark.createDataFrame(rows + held_out, SCHEMA)).filter("document_key >= 200").collect()
+    caught = {r.document_key for r in got if r.is_secret}
+    assert {r.document_key for r in got} == {i for i, _ in held_out} and caught == set(range(200, 208))
+    assert all(r.credential_words == 0 for r in got if r.is_secret) and all(r.credential_words > 0 for r in got if not r.is_secret)
+
+
+def test_works_after_an_observed_query(spark):
+    observed = Observation("rows seen before")
+    spark.range(10).observe(observed, F.count("*").alias("n")).collect()
+    assert observed.get == {"n": 10}
+    assert any(r.is_secret for r in scan_secrets(spark.createDataFrame(corpus(), SCHEMA)).collect())
+
+
+def test_columns_with_names_of_its_own(spark):
+    docs = spark.createDataFrame([(i, t, "a", "b", "c") for i, t in corpus()], "doc_id long, text string, document_key string, secret_values string, document string")
+    got = mask_secrets(docs)
+    assert got.columns == docs.columns and {tuple(r)[2:] for r in got.collect()} == {("a", "b", "c")}

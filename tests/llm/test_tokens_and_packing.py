@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from eventlens.llm import packing, token_blocks, tokens
 
-ODD = ["don't stop, it's!", "Éa,b.c! é»,", "x́, a̧.", "ΑΣ. İstanbul!", "'s 's' a'S, I'M.", "<|endoftext|> a<|endoftext|>", "\x01\x02 a", "ß.. ÷. ×!", "ñ\x85b", "", "   ", None, "Ǆa. ŉ. ſ! Ÿ?", "a", "b.", "a|b", "1,2a3.b", "y" * 5000]
+ODD = ["don't stop, it's!", "Éa,b.c! é»,", "x́, a̧.", "ΑΣ. İstanbul!", "'s 's' a'S, I'M.", "<|endoftext|> a<|endoftext|>", "<|startoftext|><|endoftext|>A<|ENDOFTEXT|>'s <|endoftext|",  "\x01\x02 a", "ß.. ÷. ×!", "ñ\x85b", "", "   ", None, "Ǆa. ŉ. ſ! Ÿ?", "a", "b.", "a|b", "1,2a3.b", "y" * 5000]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,6 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def plain(vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -64,6 +63,39 @@ def test_best_fit_takes_the_tightest_bin():
     assert bins == [0, 1, 1, 2, 0] and places == [0, 0, 6, 0, 9] and lengths == [10, 10, 5]
 
 
+def plain_best_fit(sizes, lengths, cost):
+    """Every open bin is looked at for every part."""
+    bins, places, left = [], [], sum(sizes)
+    for size in sizes:
+        open_bins = [(b["length"] - b["used"], -k, k) for k, b in enumerate(bins) if b["length"] - b["used"] >= size]
+        if open_bins:
+            room = min(open_bins)[0]
+            k = next(k for r, _, k in open_bins if r == room)
+        else:
+            k = len(bins)
+            bins.append({"used": 0, "length": min((n for n in lengths if n >= size), key=lambda n: cost(n) / min(n, left))})
+        places.append((k, bins[k]["used"]))
+        bins[k]["used"] += size
+        left -= size
+    return places, bins
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_best_fit_equals_looking_at_every_bin(seed):
+    rng = np.random.default_rng(seed)
+    sizes, lengths = sorted(rng.integers(1, 64, 400).tolist(), reverse=True), [16, 32, 64]
+    bins, places, filled = packing.best_fit(sizes, lengths)
+    _, plain_bins = plain_best_fit(sizes, lengths, packing.training_cost)
+    # Bins with equal room may be taken in any order, so their contents compare as a whole.
+    assert sorted(filled) == sorted(next(n for n in lengths if n >= b["used"]) for b in plain_bins)
+    assert sorted(np.bincount(bins, sizes).tolist()) == sorted(b["used"] for b in plain_bins)
+
+
+def test_parts_with_ids_of_another_kind(spark, vocabulary):
+    rows = spark.createDataFrame([("b", "one two"), (None, "x"), ("a", None)], "doc_id string, text string")
+    assert {(p.doc_id, p.n_tokens) for p in packing.pack_documents(rows, vocabulary).collect()} == {("b", 3), (None, 2), ("a", 1)}
+
+
 def test_every_token_is_packed_once(spark, vocabulary, plain, sentences):
     rows = list(enumerate(ODD + [sentences(30 * i) for i in range(1, 40)])) + [(1, "again"), (1, "again"), (None, "x")]
     parts = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, (64, 256), shard_parts=50).collect()
