@@ -139,12 +139,13 @@ class RecurrentModel:
         """Loss and gradients of one window (steps, texts), and the state after it."""
         states, kept = self.read(ids, state)
         last, found = states[-1].copy(), {k: np.zeros_like(v) for k, v in self.weights.items()}
-        flat = states.reshape(-1, HIDDEN)
-        loss = -float(self.predict(flat, targets.ravel(), found).sum())
+        # ``kept`` refers to the states, which predict replaces by their gradients.
+        errors_at = states.copy()
+        loss = -float(self.predict(errors_at.reshape(-1, HIDDEN), targets.ravel(), found).sum())
         after, recurrent, errors = np.zeros_like(state), self.weights["state"], []
         for t in range(len(ids) - 1, -1, -1):
             before, u, hold, reset, new = kept[t]
-            d = states[t] + after
+            d = errors_at[t] + after
             d_new = d * (1 - hold) * (1 - new * new)
             error = np.concatenate([d * (before - new) * hold * (1 - hold), d_new * u * reset * (1 - reset), d_new], 1)
             errors.append(error.copy())

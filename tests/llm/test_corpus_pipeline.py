@@ -12,7 +12,9 @@ def test_stages_take_effect(spark, tmp_path, sentences):
     secret = hashlib.sha1(b"made up").hexdigest()
     item = " ".join(f"question{i}" for i in range(20))
     rows = [(i, t) for i, t in enumerate(base)] + [(20, base[3] + " end"), (21, base[3]), (22, f"{base[4][:200]} {item}"), (23, None), (24, "123 456"), (25, f'a few words token = "{secret}" more'), (26, "")]
-    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    names = ["score", "lang_pred", "gone", "document", "document_key", "secret_values"]
+    kinds = "doc_id long, text string, lang string, source string, n_chars long" + "".join(f", {x} string" for x in names)
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or ""), *names) for i, t in rows], kinds)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     left = docs
@@ -20,7 +22,7 @@ def test_stages_take_effect(spark, tmp_path, sentences):
         left = stage(spark, left, str(tmp_path))
         left.write.parquet(f"{tmp_path}/stage{k}")
         left = spark.read.parquet(f"{tmp_path}/stage{k}")
-        assert left.columns == docs.columns
+        assert left.columns == docs.columns and {tuple(r) for r in left.select(names).collect()} == {tuple(names)}
     kept = {r.doc_id: r.text for r in left.collect()}
     assert set(kept) == {*range(12), 25} and secret not in kept[25] and kept[3] == base[3]
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
