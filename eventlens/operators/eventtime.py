@@ -17,8 +17,9 @@ A row is *late* when its window had closed before it arrived:
 ``window_end - 1 + allowed_lateness <= watermark``.  A window is *closed* at
 the end of the input when the same holds for the final watermark.
 
-Both watermarks are computed with :mod:`eventlens.plans.ordered`, so no step
-orders all rows in one task.  The per-partition watermark uses the identity::
+Both watermarks cut the order into buckets (:mod:`eventlens.plans.ordered`),
+so no step orders all rows in one task.  The per-partition watermark uses the
+identity::
 
     min_p max{t(r) : r in p, r before x}
         = min( min over rows y at or after x of m(y),  min_p max{t(r) : r in p} )
@@ -29,6 +30,12 @@ each partition at or after ``x`` carries exactly that partition's maximum
 before ``x``, and later rows only carry larger values.  So the watermark is a
 per-partition running maximum followed by a global suffix minimum, with no
 partition-by-position grid.
+
+Along one partition ``m`` never falls, so the least ``m`` of a bucket is among
+what its partitions had reached before it.  One small table of each
+partition's greatest time per bucket therefore says what every bucket starts
+from and what the buckets after it add.  These few values join the bucket as
+rows of its own, and both running values come from a single pass.
 """
 
 from __future__ import annotations
@@ -38,9 +45,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.plans.materialize import reuse
 from eventlens.plans.ordered import BUCKET, order_buckets, running_aggregate
 
 MIN_LONG = -(2**63)
+_PLACE = "_place"  # before, among or after the rows of a bucket
 
 
 def window_start(ms: Column | str, size_ms: int, offset_ms: int = 0) -> Column:
@@ -147,30 +156,26 @@ def partition_watermark(
     if splits_from is not None:
         split_source = splits_from.select(F.unix_micros(F.col(arrival)).alias(arrival_us))
     bucketed = order_buckets(base, arrival_us, n_buckets, splits_from=split_source)
-    # Hash-partitioning by bucket alone satisfies both windows below, the
-    # per-partition one on (partition, bucket) and the global one on bucket,
-    # so the rows are shuffled once for both.
-    bucketed = bucketed.repartition(BUCKET)
-    order = [F.col(arrival_us), F.col(partition), F.col(offset)]
 
-    with_prev = running_aggregate(
-        bucketed,
-        keys=[partition],
-        order=order,
-        aggregates={"_prev_max": ("max", F.col(ms))},
-        inclusive=False,
-    )
-    before = F.greatest(F.col("_prev_max"), F.col("_seed"))
-    candidate = F.when(F.col("_listed"), F.coalesce(before, F.lit(MIN_LONG)))
-    with_suffix = running_aggregate(
-        with_prev,
-        order=order,
-        aggregates={"_suffix_min": ("min", candidate)},
-        inclusive=True,
-        descending=True,
-    )
-
-    per_partition = rows.groupBy(partition).agg(F.max(ms).alias("_final_max"))
+    # Phase one, written once: at most a row for each partition and bucket.
+    reached = reuse(bucketed.groupBy(partition, BUCKET).agg(F.max(ms).alias("_max"), F.first("_seed").alias("_seed"), F.first("_listed").alias("_listed")))
+    earlier = Window.partitionBy(partition).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    begins = reached.select(partition, BUCKET, "_listed", F.greatest(F.max("_max").over(earlier), F.col("_seed")).alias(ms))
+    least = begins.groupBy(BUCKET).agg(F.min(F.when(F.col("_listed"), F.coalesce(F.col(ms), F.lit(MIN_LONG)))).alias("_least"))
+    later = Window.orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
+    ends = least.select(BUCKET, F.min("_least").over(later).alias("_least"))
+
+    # Phase two: what a bucket begins with stands before its rows, and what follows it stands after them.
+    marked = bucketed.drop("_seed").withColumn(_PLACE, F.lit(0))
+    marked = marked.unionByName(begins.drop("_listed").withColumn(_PLACE, F.lit(-1)), allowMissingColumns=True)
+    marked = marked.unionByName(ends.withColumn(_PLACE, F.lit(1)), allowMissingColumns=True).repartition(BUCKET)
+    order = [F.col(c) for c in (_PLACE, arrival_us, partition, offset)]
+    before = F.max(ms).over(Window.partitionBy(BUCKET, partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    own = F.when(F.col(_PLACE) == 1, F.col("_least")).when(F.col("_listed") & (F.col(_PLACE) == 0), F.coalesce("_before", F.lit(MIN_LONG)))
+    from_here = Window.partitionBy(BUCKET).orderBy(*(c.desc() for c in order)).rowsBetween(Window.unboundedPreceding, 0)
+    with_suffix = marked.withColumn("_before", before).withColumn("_suffix_min", F.min(own).over(from_here)).where(F.col(_PLACE) == 0)
+
+    per_partition = reached.groupBy(partition).agg(F.max("_max").alias("_final_max"))
     if initial_max is not None:
         per_partition = (
             per_partition.unionByName(
@@ -186,12 +191,10 @@ def partition_watermark(
     )
     final_floor = MIN_LONG if floor is None or not floor["n"] else int(floor["floor"])
     wm = F.least(F.col("_suffix_min"), F.lit(final_floor))
-    result = with_suffix.withColumn(out, F.when(wm != F.lit(MIN_LONG), F.try_subtract(wm, F.lit(delay_ms).cast("long")))).drop(
-        "_suffix_min", "_prev_max", "_listed", "_seed", arrival_us, BUCKET
-    )
+    result = with_suffix.withColumn(out, F.when(wm != F.lit(MIN_LONG), F.try_subtract(wm, F.lit(delay_ms).cast("long"))))
     final_wm = None if final_floor == MIN_LONG or final_floor - delay_ms < MIN_LONG else final_floor - delay_ms
     maxima = per_partition.select(F.col(partition).alias("partition"), F.col("_final_max").alias("max_ms"))
-    return PartitionWatermark(result, final_wm, maxima)
+    return PartitionWatermark(result.select(*rows.columns, out), final_wm, maxima)
 
 
 def late_flag(

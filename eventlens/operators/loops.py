@@ -4,11 +4,12 @@ A feedback loop applies a step to every live value and feeds the result back
 while a condition holds.  Two forms are offered:
 
 * :func:`iterate` - the general loop for any step and condition given as
-  column functions.  It runs many rounds inside one Spark pass (one
-  higher-order expression per row), appends the pass's rows to the output folder
-  partitioned by branch, checkpoints the live rows, and stops when no row is
-  live or the round limit is reached.  A lost executor only repeats the
-  current pass.
+  column functions.  A pass first steps ahead from every live value and keeps
+  only the value that each stretch of rounds starts from.  The stretches are
+  then run again, in parallel, to produce their rows.  So a value that goes
+  round a hundred thousand times takes a few passes, and its rows come from
+  many tasks.  Where each pass ended is checkpointed, and a lost executor only
+  repeats the current pass.
 * closed forms for the linear loops (:func:`countdown`, :func:`recirculate`),
   where the number of rounds of each seed is known up front; the rows are
   generated with ``sequence``.  Seeds with very many rounds are cut into
@@ -30,6 +31,7 @@ EXIT = "exit"
 UNFINISHED = "unfinished"
 
 CHUNK = 1 << 16  # rounds expanded per task for one seed
+FIRST_ROUNDS = 64  # rounds of the general loop's first pass
 
 
 def expand_rounds(seeds: DataFrame, rounds: Column, chunk: int = CHUNK) -> DataFrame:
@@ -96,8 +98,8 @@ def iterate(
     keep_going: Callable[[Column], Column],
     out_dir: str,
     max_rounds: int | None = None,
-    first_pass_rounds: int = 64,
-    max_pass_rounds: int = 256,
+    stretch: int = 512,
+    most_stretches: int = 2048,
     seq: str = "seq",
     value: str = "value",
 ) -> DataFrame:
@@ -106,62 +108,55 @@ def iterate(
     Round ``k`` produces ``x_k = step(x_{k-1})`` (``x_0`` is the seed).  The row
     is ``fed_back`` while ``keep_going(x_k)``, ``exit`` for the first value that
     stops, and ``unfinished`` at ``max_rounds`` when it would still go on.
-    The step runs at least once,
-    and never after the row has exited.  Rows are written to ``out_dir`` partitioned
-    by ``branch`` (``fed_back`` or ``exit``) as the loop runs.
+    The step runs at least once, and never on a value that has exited.  Rows
+    are written to ``out_dir`` partitioned by ``branch`` (``fed_back`` or
+    ``exit``) as the loop runs.
 
-    One pass runs up to ``k`` rounds per live row inside a single expression
-    (``aggregate`` over ``1..k``); ``k`` doubles from ``first_pass_rounds`` up
-    to ``max_pass_rounds``, so a few long-running seeds cost few passes.
+    The first pass covers one short stretch, as most values soon exit; later
+    ones cover 1, 64 and so on up to ``most_stretches`` stretches.
     """
     if max_rounds is not None and max_rounds < 1:
         raise ValueError("max_rounds must be >= 1")
-    spark = seeds.sparkSession
-    live = seeds.where(F.col(value).isNotNull()).select(
-        F.col(seq).alias("seq"), F.lit(0).cast("long").alias("base"), F.col(value).alias("x0")
-    )
-    done = 0
-    k = first_pass_rounds
-    wrote = False
-    while max_rounds is None or done < max_rounds:
-        if max_rounds is not None:
-            k = min(k, max_rounds - done)
-        chain = F.aggregate(
-            F.sequence(F.lit(1), F.lit(k)),
-            F.array(F.col("x0")),
-            lambda acc, i: F.when(
-                (i == 1) | F.coalesce(keep_going(F.element_at(acc, -1)), F.lit(False)),
-                F.concat(acc, F.array(step(F.element_at(acc, -1)))),
-            ).otherwise(acc),
-        )
-        staged = live.select("seq", "base", F.slice(chain, 2, k).alias("_vals"))
-        staged = staged.withColumn(
-            "_stop", F.array_position(F.transform("_vals", lambda x: F.coalesce(keep_going(x), F.lit(False))), False)
-        )
-        last = F.when(F.col("_stop") > 0, F.col("_stop")).otherwise(F.lit(k))
-        rows = staged.select(
-            "seq", "base", "_stop", F.posexplode(F.slice("_vals", 1, last)).alias("_i", "value")
-        ).withColumn("round", F.col("base") + F.col("_i") + 1)
-        status = (
-            F.when(F.col("_i") + 1 == F.col("_stop"), F.lit(EXIT))
-            .when(F.lit(max_rounds is not None) & (F.col("round") == F.lit(max_rounds or 0)), F.lit(UNFINISHED))
-            .otherwise(F.lit(FED_BACK))
-        )
-        emitted = rows.select("seq", "round", "value", status.alias("status")).withColumn(
-            "branch", F.when(F.col("status") == EXIT, F.lit(EXIT)).otherwise(F.lit(FED_BACK))
-        )
-        emitted.write.mode("append").partitionBy("branch").parquet(out_dir)
-        wrote = True
-        done += k
-        live = reuse(
-            staged.where(F.col("_stop") == 0).select(
-                "seq", (F.col("base") + k).alias("base"), F.element_at("_vals", k).alias("x0")
-            )
+
+    def goes_on(at: Column) -> Column:
+        again = (at["round"] == 0) | F.coalesce(keep_going(at["value"]), F.lit(False))
+        return again if max_rounds is None else again & (at["round"] < max_rounds)
+
+    def following(at: Column) -> Column:
+        return F.struct((at["round"] + 1).alias("round"), step(at["value"]).alias("value"))
+
+    def ahead(at: Column) -> Column:
+        """Where a value is after a stretch, without the rounds between."""
+        return F.aggregate(F.sequence(F.lit(1), F.lit(stretch)), at, lambda now, _: F.when(goes_on(now), following(now)).otherwise(now))
+
+    def marked(way: Column) -> Column:
+        """A way with one more stretch: where it starts, and where it leads."""
+        return F.struct(F.array_append(way["starts"], way["at"]).alias("starts"), ahead(way["at"]).alias("at"))
+
+    spark, stretches, first = seeds.sparkSession, 1, True
+    full, stretch = stretch, min(FIRST_ROUNDS, stretch)
+    start = F.struct(F.lit(0).cast("long").alias("round"), F.col(value).alias("value"))
+    live = seeds.where(F.col(value).isNotNull()).select(F.col(seq).alias("seq"), start.alias("at"))
+    while first or not live.isEmpty():
+        way = F.struct(F.slice(F.array("at"), 1, 0).alias("starts"), F.col("at").alias("at"))
+        way = F.aggregate(F.sequence(F.lit(1), F.lit(stretches)), way, lambda now, _: F.when(goes_on(now["at"]), marked(now)).otherwise(now))
+        passed = reuse(live.select("seq", way.alias("way")))
+        starts = passed.select("seq", F.explode("way.starts").alias("at"))
+        if not first:
+            starts = starts.repartition(shuffle_partitions(spark), "seq", "at.round")
+        rounds = F.aggregate(
+            F.sequence(F.lit(1), F.lit(stretch)),
+            F.array("at"),
+            lambda done, _: F.when(goes_on(F.element_at(done, -1)), F.array_append(done, following(F.element_at(done, -1)))).otherwise(done),
         )
-        if live.isEmpty():
-            break
-        k = min(2 * k, max_pass_rounds)
+        produced = starts.select("seq", F.inline(F.slice(rounds, 2, stretch)))
+        status = F.when(~F.coalesce(keep_going(F.col("value")), F.lit(False)), F.lit(EXIT))
+        if max_rounds is not None:
+            status = status.when(F.col("round") == max_rounds, F.lit(UNFINISHED))
+        produced = produced.withColumn("status", status.otherwise(F.lit(FED_BACK)))
+        branch = F.when(F.col("status") == EXIT, F.lit(EXIT)).otherwise(F.lit(FED_BACK))
+        produced.withColumn("branch", branch).write.mode("append").partitionBy("branch").parquet(out_dir)
+        live = passed.select("seq", F.col("way.at").alias("at")).where(goes_on(F.col("at")))
+        stretches, stretch, first = 1 if first else min(64 * stretches, most_stretches), full, False
     schema = "seq long, round long, value long, status string, branch string"
-    if not wrote:
-        return spark.createDataFrame([], schema).drop("branch")
     return spark.read.schema(schema).parquet(out_dir).select("seq", "round", "value", "status")

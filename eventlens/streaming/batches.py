@@ -8,6 +8,11 @@ operations inside ``foreachBatch`` and keep their state as small tables:
 * every output of batch ``b`` is written to ``<root>/out/<name>/batch_id=b``
   (overwritten if the batch is retried);
 * every state table of batch ``b`` goes to ``<root>/state/<name>/batch_id=b``;
+* state with one row per key is kept as changes: a batch writes only the keys
+  it touched, to ``<root>/changes/<name>/batch_id=b``, and every
+  ``MERGE_EVERY`` batches all keys are merged into ``<root>/merged/<name>``;
+* notes on a day's records go to ``<root>/notes/<name>/day=d/batch_id=b``, so
+  that a batch can read those of its own days alone;
 * a commit marker ``<root>/commits/batch_id=b`` is written last.
 
 A batch reads the state of the greatest committed batch before it, so a retry
@@ -20,9 +25,14 @@ need any more are removed by the run that wrote them.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Batches whose changes are read one by one before they are merged.
+MERGE_EVERY = 32
 
 
 class BatchStore:
@@ -33,6 +43,7 @@ class BatchStore:
         self.root = root.rstrip("/")
         self._committed: list[int] | None = None
         self._states: dict[str, int] = {}  # state versions written by this object
+        self._changes: dict[str, int] = {}  # changes and merged states written by this object
 
     def _read(self, path: str, schema: str | None = None) -> DataFrame | None:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -68,11 +79,60 @@ class BatchStore:
 
     def _remove_old_states(self, batch_id: int) -> None:
         """Remove this run's states from before the one that a retry of ``batch_id`` reads."""
-        needed = self.previous(batch_id)
-        for path in [p for p, b in self._states.items() if needed is not None and b < needed]:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
-            del self._states[path]
+        merged, _ = self._versions(batch_id)
+        for written, needed in ((self._states, self.previous(batch_id)), (self._changes, merged)):
+            for path in [p for p, b in written.items() if needed is not None and b < needed]:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+                del written[path]
+
+    def _versions(self, batch_id: int) -> tuple[int | None, list[int]]:
+        """The last merged state before ``batch_id``, and the batches that have changed it since."""
+        earlier = [b for b in self.committed() if b < batch_id]
+        merged = max((b for b in earlier if b % MERGE_EVERY == MERGE_EVERY - 1), default=None)
+        return merged, [b for b in earlier if merged is None or b > merged]
+
+    def read_keyed(self, name: str, keys: list[str], batch_id: int, schema: str) -> DataFrame:
+        """The row that each key had before ``batch_id``."""
+        merged, since = self._versions(batch_id)
+        return self._latest(name, keys, merged, since, schema)
+
+    def _latest(self, name: str, keys: list[str], merged: int | None, since: list[int], schema: str) -> DataFrame:
+        root, versions = f"{self.root}/changes/{name}", []
+        if since:
+            reader = self.spark.read.schema(f"{schema}, batch_id long").option("basePath", root)
+            versions.append(reader.parquet(*(f"{root}/batch_id={b}" for b in since)))
+        if merged is not None:
+            whole = self.spark.read.schema(schema).parquet(f"{self.root}/merged/{name}/batch_id={merged}")
+            versions.append(whole.withColumn("batch_id", F.lit(merged).cast("long")))
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        versions = reduce(DataFrame.unionByName, versions)
+        values = [c for c in versions.columns if c not in (*keys, "batch_id")]
+        latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
+        return latest.select(*keys, "row.*")
+
+    def write_keyed(self, name: str, keys: list[str], batch_id: int, changes: DataFrame, schema: str) -> None:
+        """Write the new rows of the keys that ``batch_id`` has changed."""
+        root = f"{self.root}/changes/{name}"
+        changes.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        self._changes[f"{root}/batch_id={batch_id}"] = batch_id
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            merged, since = self._versions(batch_id)
+            path = f"{self.root}/merged/{name}/batch_id={batch_id}"
+            self._latest(name, keys, merged, [*since, batch_id], schema).write.mode("overwrite").parquet(path)
+            self._changes[path] = batch_id
+
+    def note(self, name: str, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's ``rows`` to the notes of their ``day``; a retry replaces its own."""
+        noted = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "day")
+        noted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(f"{self.root}/notes/{name}")
+
+    def noted(self, name: str, days: list[int], batch_id: int, schema: str) -> DataFrame | None:
+        """What batches before ``batch_id`` noted for ``days``; other days' files are not even listed."""
+        found = [self._read(f"{self.root}/notes/{name}/day={day}", f"{schema}, batch_id long") for day in days]
+        found = [df.where(F.col("batch_id") < batch_id).drop("batch_id") for df in found if df is not None]
+        return reduce(DataFrame.unionByName, found) if found else None
 
     def write_output(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/out/{name}/batch_id={batch_id}")

@@ -88,14 +88,17 @@ class TopicIngest:
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch without records that an earlier batch has landed, and note its own.
 
-        Copies of a record share its arrival time, so only keys of the batch's
-        own arrival range are compared, however late the copies land.
+        Copies of a record share its arrival time, so only the keys of the
+        days on which the batch's records arrived are read, however late the
+        copies land and however long the job has run.
         """
         keys = ["topic", "partition", "offset", "timestamp"]
-        low, high = batch.agg(F.min("timestamp"), F.max("timestamp")).first()
-        seen = self.store.output("keys", "topic string, partition int, offset long, timestamp timestamp")
-        fresh = batch.join(seen.where(F.col("timestamp").between(F.lit(low), F.lit(high))), keys, "left_anti")
-        self.store.write_output("keys", batch_id, batch.select(*keys).distinct())
+        found = batch.select(*keys, F.expr("unix_seconds(timestamp) div 86400").alias("day"))
+        # At most the days that the batch's arrivals cover.
+        days = sorted(r[0] for r in found.select("day").distinct().collect())
+        seen = self.store.noted("keys", days, batch_id, "topic string, partition int, offset long, timestamp timestamp")
+        fresh = batch if seen is None else batch.join(seen, keys, "left_anti")
+        self.store.note("keys", batch_id, found.distinct())
         return fresh
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

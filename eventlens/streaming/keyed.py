@@ -2,8 +2,9 @@
 
 Each micro-batch runs the same bucketed aggregates as the batch operators, so
 a key that holds a large share of the rows is spread over many tasks.  What
-earlier batches left of a key goes in as one more row, ahead of all others;
-the state is one row per key.  Batches that arrive in order give the same rows
+earlier batches left of a key goes in as one more row, ahead of all others.
+The state is one row per key, and a batch writes only those of its own keys.
+Batches that arrive in order give the same rows
 as the batch operators for any batch split.
 """
 
@@ -22,9 +23,10 @@ from eventlens.plans.partitioning import spread
 from eventlens.streaming.batches import BatchStore
 
 
-def _after_state(rows: DataFrame, state: DataFrame, order: str) -> DataFrame:
-    """The batch's rows in order buckets from 0, and the state's rows in bucket -1."""
-    return order_buckets(rows, order).unionByName(state.withColumn(BUCKET, F.lit(-1)), allowMissingColumns=True)
+def _after_state(rows: DataFrame, state: DataFrame, key: str, order: str) -> DataFrame:
+    """The batch's rows in order buckets from 0, and what the state has of their keys in bucket -1."""
+    known = state.join(rows.select(key).distinct(), key, "left_semi")
+    return order_buckets(rows, order).unionByName(known.withColumn(BUCKET, F.lit(-1)), allowMissingColumns=True)
 
 
 @dataclass
@@ -44,11 +46,12 @@ class RunningTotals:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
-        state = store.read_state("totals", store.previous(batch_id), f"{self.key} string, amount long")
+        schema = f"{self.key} string, amount long"
+        state = store.read_keyed("totals", [self.key], batch_id, schema)
         rows = spread(batch.select(*self.order, self.key, F.col(self.amount).cast("long").alias("amount")))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            known = _after_state(rows, state, self.order[0])
+            known = _after_state(rows, state, self.key, self.order[0])
             summed = running_aggregate(
                 known,
                 keys=[self.key],
@@ -56,7 +59,7 @@ class RunningTotals:
                 aggregates={self.out: ("sum", F.col("amount"))},
             )
             store.write_output("rows", batch_id, summed.where(F.col(BUCKET) >= 0).select(*self.order, self.key, self.out))
-            store.write_state("totals", batch_id, known.groupBy(self.key).agg(F.sum("amount").alias("amount")))
+            store.write_keyed("totals", [self.key], batch_id, known.groupBy(self.key).agg(F.sum("amount").alias("amount")), schema)
         finally:
             rows.unpersist()
         store.commit(batch_id)
@@ -82,12 +85,13 @@ class CountWindowAverages:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
-        state = store.read_state("pending", store.previous(batch_id), "key string, readings long, amount long")
+        schema = "key string, readings long, amount long"
+        state = store.read_keyed("pending", ["key"], batch_id, schema).where("readings > 0")
         one = F.lit(1).cast("long").alias("readings")
         rows = spread(batch.select("seq", "key", one, F.col("value").cast("long").alias("amount")))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         ranked = running_aggregate(
-            _after_state(rows, state, "seq"),
+            _after_state(rows, state, "key", "seq"),
             keys=["key"],
             order=[F.col("seq")],
             aggregates={"rank": ("sum", F.col("readings"))},
@@ -100,8 +104,10 @@ class CountWindowAverages:
             full = groups.where(F.col("readings") == self.size)
             averages = full.select("key", "last_seq", (F.col("amount") / F.lit(float(self.size))).alias("avg"))
             store.write_output("averages", batch_id, averages)
-            pending = groups.where(F.col("readings") < self.size).select("key", "readings", "amount")
-            store.write_state("pending", batch_id, pending)
+            # A key without an incomplete group has one of no readings.
+            left = F.col("readings") < self.size
+            pending = groups.groupBy("key").agg(*(F.sum(F.when(left, F.col(c)).otherwise(0)).alias(c) for c in ("readings", "amount")))
+            store.write_keyed("pending", ["key"], batch_id, pending, schema)
         finally:
             groups.unpersist()
             rows.unpersist()

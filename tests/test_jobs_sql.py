@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from eventlens.jobs import accounts, events, labelled, logs, loops, reference_sql, sensors, streams, topics, words
 
 JOBS = {

@@ -61,7 +61,7 @@ def test_recirculate_fixture(spark):
 def test_general_loop_equals_closed_form(spark):
     seeds = spark.createDataFrame([(i, v) for i, v in enumerate([1, -4, 2, -3, 7, 150, 0])], "seq long, value long")
     general = loops.iterate(
-        seeds, step=lambda x: x - 1, keep_going=lambda x: x > 0, out_dir=tempfile.mkdtemp() + "/loop", first_pass_rounds=4
+        seeds, step=lambda x: x - 1, keep_going=lambda x: x > 0, out_dir=tempfile.mkdtemp() + "/loop", stretch=4, most_stretches=8
     )
     closed = loops.countdown(seeds).select(
         "seq", "round", "value", F.when(F.col("is_exit"), "exit").otherwise("fed_back").alias("status")
@@ -77,6 +77,18 @@ def test_general_loop_round_limit(spark):
     assert sorted(tuple(r) for r in rows) == [(0, 1, 7, "fed_back"), (0, 2, 4, "unfinished"), (1, 1, -1, "exit")]
 
 
+def test_long_loop_takes_few_passes(spark, monkeypatch):
+    seeds = spark.createDataFrame([(0, 100_000), (1, 3), (2, None)], "seq long, value long")
+    passes, plain = [], loops.reuse
+    monkeypatch.setattr(loops, "reuse", lambda df: passes.append(df) or plain(df))
+    # A step on a value that has exited would fail.
+    step = lambda x: F.when(x > 0, x - 1).otherwise(F.raise_error(F.lit("stepped after the exit")).cast("long"))
+    rows = loops.iterate(seeds, step=step, keep_going=lambda x: x > 0, out_dir=tempfile.mkdtemp() + "/loop")
+    agg = rows.groupBy("seq").agg(F.count("*"), F.countDistinct("round"), F.min("value"), F.max("round"), F.count_if(F.col("status") == "exit"))
+    assert sorted(tuple(r) for r in agg.collect()) == [(0, 100_000, 100_000, 0, 100_000, 1), (1, 3, 3, 0, 3, 1)]
+    assert len(passes) < 10 and rows.where("value != 100000 - round AND seq = 0").isEmpty()
+
+
 def test_large_seed_is_expanded_across_tasks(spark):
     seeds = spark.createDataFrame([(0, 200_000)], "seq long, value long")
     rows = loops.countdown(seeds)
