@@ -39,18 +39,13 @@ TIME_FIELD = "occurTime"
 _JSON_SPACE_THEN_BRACE = r"^[ \t\n\r]*\{"
 
 
-def decode_log_payload(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``reason, ip, name, occur_ms`` decoded from the binary payload column ``value``.
-
-    ``reason`` is null for a valid payload.  The parse results are computed
-    in their own projections and referenced by name afterwards, so each
-    payload is parsed once per wrapper however often the result is used.
-    """
+def _parsed(df: DataFrame, value: str) -> DataFrame:
+    """Add the payload in an array (``_arr``) and whether it is text, begins as an object and ends with it."""
     # A repeated extra field is no fault; of a repeated field, the last counts.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(value)
     text = raw.cast("string")
-    parsed = df.select(
+    return df.select(
         "*",
         (raw.isNull() | (F.length(raw) == 0)).alias("_empty"),
         (F.is_valid_utf8(text) & text.rlike(_JSON_SPACE_THEN_BRACE)).alias("_opens"),
@@ -59,7 +54,39 @@ def decode_log_payload(df: DataFrame, value: str = "value") -> DataFrame:
             F.instr(text, "]") > 0, F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
         ).otherwise(F.lit(True)).alias("_closes"),
     )
-    fields = parsed.select(
+
+
+def payload_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """One row per top-level field of every payload that is exactly one JSON object.
+
+    Adds ``field`` and ``json_type`` (``string``, ``number``, ``boolean``,
+    ``object``, ``array`` or ``null``) to the other columns of ``df``; of a
+    repeated field, the last counts.
+    """
+    one = F.col("_opens") & F.col("_closes") & F.col("_arr").isNotNull() & F.try_variant_get("_arr", "$[1]", "variant").isNull()
+    found = _parsed(df, value).where(one)
+    found = found.select(*(c for c in df.columns if c != value), F.try_variant_get("_arr", "$[0]", "variant").alias("_object"))
+    each = found.lateralJoin(df.sparkSession.tvf.variant_explode(F.col("_object").outer()))
+    kind = F.schema_of_variant("value")
+    json_type = (
+        F.when(kind == "STRING", F.lit("string"))
+        .when(kind == "BOOLEAN", F.lit("boolean"))
+        .when(kind == "VOID", F.lit("null"))
+        .when(kind.startswith("OBJECT"), F.lit("object"))
+        .when(kind.startswith("ARRAY"), F.lit("array"))
+        .otherwise(F.lit("number"))
+    )
+    return each.select(*(c for c in df.columns if c != value), F.col("key").alias("field"), json_type.alias("json_type"))
+
+
+def decode_log_payload(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``reason, ip, name, occur_ms`` decoded from the binary payload column ``value``.
+
+    ``reason`` is null for a valid payload.  The parse results are computed
+    in their own projections and referenced by name afterwards, so each
+    payload is parsed once per wrapper however often the result is used.
+    """
+    fields = _parsed(df, value).select(
         "*",
         (F.col("_arr").isNotNull() & F.try_variant_get("_arr", "$[1]", "variant").isNull()).alias("_single"),
         F.try_variant_get("_arr", f"$[0].{TIME_FIELD}", "variant").alias("_t"),

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from eventlens.functions.payload import payload_fields
 from eventlens.operators import records as rec
 from eventlens.operators import windows as win
 from eventlens.operators.eventtime import (
@@ -33,8 +34,9 @@ from eventlens.operators.eventtime import (
     late_flag,
     partition_watermark,
     window_closing_rows,
+    window_end,
 )
-from eventlens.operators.sessions import client_sessions
+from eventlens.operators.sessions import client_sessions, concurrent_sessions, successes_after_failures
 from eventlens.plans.materialize import reuse, write_parquet
 from eventlens.plans.partitioning import spread
 from eventlens.session import run_dir, use_utc
@@ -167,20 +169,6 @@ def arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.arrival_delay_quantiles(LogTopic(spark, tables_dir, materialize=False).valid)
 
 
-def kafka_log_ingest(spark: SparkSession, tables_dir: str, start: str | dt.datetime = "earliest") -> DataFrame:
-    """Typed rows with event time for records that arrived at or after ``start``.
-
-    ``start`` is ``earliest``, ``latest`` (the moment the job starts) or a
-    timestamp.
-    """
-    valid = LogTopic(spark, tables_dir, materialize=False).valid
-    if start == "latest":
-        start = dt.datetime.now(dt.timezone.utc)
-    if start != "earliest":
-        valid = valid.where(F.col("arrival") >= F.lit(start))
-    return rec.with_event_time(valid).select(*rec.LOG_COLUMNS, "event_ts")
-
-
 # --- partitions and landing -------------------------------------------------------------------
 
 
@@ -278,6 +266,29 @@ def log_client_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = SESS
     return sessions.select("ip", "session_start_ms", "session_end_ms", "event_count", "distinct_names")
 
 
+def log_peak_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 2-hour window, the most clients in session at the same moment and when that was first reached."""
+    return concurrent_sessions(log_client_sessions(spark, tables_dir), WINDOW_MS)
+
+
+def log_breakin_alerts(
+    spark: SparkSession, tables_dir: str, failure: str = "ssh-fail", success: str = "login", least: int = 3, span_ms: int = WINDOW_MS
+) -> DataFrame:
+    """Logins of a client ip right after a run of failed attempts, as after a guessed password."""
+    valid = LogTopic(spark, tables_dir, materialize=False).valid
+    return successes_after_failures(valid, failure=failure, success=success, least=least, span_ms=span_ms)
+
+
+def log_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields and value types the log producers send, in how many records, and between which arrivals."""
+    use_utc(spark)
+    records = read_landed(spark, table_path(tables_dir, "log_messages"), LOG_TOPIC)
+    distinct = distinct_records(records.select("topic", "partition", "offset", "timestamp", "value"), RECORD_KEY)
+    return payload_fields(distinct.select("timestamp", "value")).groupBy("field", "json_type").agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_arrival"), F.max("timestamp").alias("last_arrival")
+    )
+
+
 def log_window_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per closed window: rows counted, rows lost as late, and when and by which partition it was closed."""
     topic = LogTopic(spark, tables_dir)
@@ -364,9 +375,9 @@ def upsert_windows(spark: SparkSession, table: str, updates: DataFrame) -> DataF
 
     New keys are inserted and existing keys take the new row.  The table is
     partitioned by window day, and only the days that ``updates`` touches are
-    written again: each gets a new ``version`` beside its old one, so a failed
-    run leaves the last complete rows readable.  Readers take each day's
-    greatest version.
+    written again: each gets a new ``version`` beside its old one.  A version
+    counts once its marker is written to ``<table>_commits``, so a run that
+    dies while its files appear leaves the last complete rows readable.
     """
     key = ["window_start_ms", "ip", "name"]
     updates = reuse(updates.withColumn("day", F.floor(F.col("window_start_ms") / DAY_MS)))
@@ -374,14 +385,21 @@ def upsert_windows(spark: SparkSession, table: str, updates: DataFrame) -> DataF
     merged, version = updates, 0
     stored = _stored_windows(spark, table, updates.schema)
     if stored is not None:
+        # Unfinished versions keep their number.
         version = int(stored.agg(F.coalesce(F.max("version"), F.lit(-1))).first()[0]) + 1
-        existing = _latest_days(stored).join(days, "day", "left_semi")
+        existing = _latest_days(stored, _finished(spark, table)).join(days, "day", "left_semi")
         cond = [existing[k].eqNullSafe(updates[k]) for k in key]
         merged = existing.join(updates, cond, "left_anti").unionByName(updates)
     # Tasks hold whole days where these are small; a large day is split over several.
     merged = merged.withColumn("version", F.lit(version).cast("long")).hint("rebalance", "day")
     merged.write.mode("append").partitionBy("day", "version").parquet(table)
-    return _latest_days(_stored_windows(spark, table, updates.schema)).drop("day")
+    spark.range(version, version + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{table}_commits")
+    return read_windows(spark, table, updates.schema)
+
+
+def read_windows(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The current rows of a results table with the columns ``schema``, its ``day`` included."""
+    return _latest_days(_stored_windows(spark, table, schema), _finished(spark, table)).drop("day")
 
 
 def _stored_windows(spark: SparkSession, table: str, schema: StructType) -> DataFrame | None:
@@ -394,12 +412,56 @@ def _stored_windows(spark: SparkSession, table: str, schema: StructType) -> Data
         return None
 
 
-def _latest_days(stored: DataFrame) -> DataFrame:
-    """The rows of each day's greatest version."""
-    latest = stored.groupBy("day").agg(F.max("version").alias("version"))
+def _finished(spark: SparkSession, table: str) -> DataFrame:
+    """The versions that were written completely."""
+    try:
+        return spark.read.schema("version long").parquet(f"{table}_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "version long")
+
+
+def _latest_days(stored: DataFrame, finished: DataFrame) -> DataFrame:
+    """The rows of each day's greatest finished version."""
+    whole = stored.join(finished, "version", "left_semi")
+    latest = whole.groupBy("day").agg(F.max("version").alias("version"))
     return stored.join(latest, ["day", "version"], "left_semi").drop("version")
 
 
+def correct_windows(spark: SparkSession, table: str, flagged: DataFrame) -> DataFrame:
+    """Add the late rows to the published windows of the results table; returns every count that this changes.
+
+    Both counts come from the log rows themselves, so a second run changes nothing.
+    """
+    counted = flagged.where("window_closed").groupBy("window_start_ms", "ip", "name").agg(
+        F.count_if(~F.col("is_late")).alias("published_count"),
+        F.count_if("is_late").alias("late_count"),
+        F.max("occur_ms").alias("last_occur_ms"),
+    )
+    changed = reuse(counted.where("late_count > 0").select(
+        "window_start_ms",
+        window_end("window_start_ms", WINDOW_MS).alias("window_end_ms"),
+        "ip",
+        "name",
+        "published_count",
+        "late_count",
+        (F.col("published_count") + F.col("late_count")).alias("corrected_count"),
+        "last_occur_ms",
+    ))
+    upsert_windows(spark, table, changed.select(*win.ACTIVITY_COLUMNS[:-1], F.col("corrected_count").alias("event_count")))
+    return changed
+
+
+def log_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the closed windows, then repair them with the rows that arrived too late; the changed counts."""
+    flagged, _ = LogTopic(spark, tables_dir).flagged()
+    flagged = reuse(flagged)
+    table = f"{run_dir(spark, 'log_window_corrections')}/results"
+    upsert_windows(spark, table, closed_window_activity(flagged))
+    return correct_windows(spark, table, flagged)
+
+
 def log_window_activity_merge(spark: SparkSession, tables_dir: str, cut: dt.datetime | None = None) -> DataFrame:
     """Keep a results table current: upsert closed windows of records before ``cut``, then of all.
 
@@ -419,19 +481,3 @@ def log_window_activity_merge(spark: SparkSession, tables_dir: str, cut: dt.date
     upsert_windows(spark, table, closed_window_activity(first))
     second, _ = topic.flagged()
     return upsert_windows(spark, table, closed_window_activity(second))
-
-
-def log_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """From one decode of the topic, write decoded rows, closed windows and late rows.
-
-    Returns one row per output with its name and row count.
-    """
-    topic = LogTopic(spark, tables_dir)
-    out = run_dir(spark, "log_fanout")
-    flagged, _ = topic.flagged()
-    flagged = reuse(flagged)
-    decoded = write_parquet(topic.valid, f"{out}/decoded")
-    windows = write_parquet(closed_window_activity(flagged), f"{out}/windows")
-    late = write_parquet(late_rows(flagged), f"{out}/late")
-    counts = [(name, df.count()) for name, df in (("decoded", decoded), ("windows", windows), ("late", late))]
-    return spark.createDataFrame(counts, "branch string, rows long")

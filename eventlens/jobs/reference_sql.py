@@ -441,3 +441,54 @@ QUALIFY row_number() OVER (PARTITION BY window_start_ms ORDER BY arrival, partit
 LOG_ACTIVITY_LIVE_SQL = LOG_WINDOW_ACTIVITY_SQL.replace(
     "WHERE topic = 'access-log'\n),\ntxt", "WHERE topic = 'access-log' AND \"timestamp\" >= TIMESTAMPTZ '2026-03-09 01:00:00+00'\n),\ntxt"
 )
+
+_SESSIONS = LOG_CLIENT_SESSIONS_SQL.replace("\nSELECT ip, min(ms)", ",\nsession AS (SELECT ip, min(ms)") + ")"
+
+# Every window that a session touches, and every moment at which one starts in it or at which the window starts.
+LOG_PEAK_CLIENTS_SQL = _SESSIONS + """,
+reached AS (
+  SELECT DISTINCT unnest(range(session_start_ms - ((session_start_ms % 7200000) + 7200000) % 7200000, session_end_ms + 1, 7200000)) AS s
+  FROM session
+),
+moments AS (
+  SELECT s, s AS moment FROM reached UNION
+  SELECT s, session_start_ms FROM reached JOIN session ON session_start_ms >= s AND session_start_ms < s + 7200000
+),
+counted AS (
+  SELECT s, moment, count(*) FILTER (session_start_ms <= moment AND session_end_ms >= moment) AS clients
+  FROM moments, session GROUP BY s, moment
+),
+best AS (SELECT s, max(clients) AS peak FROM counted GROUP BY s)
+SELECT s AS window_start_ms, s + 7200000 AS window_end_ms, peak AS peak_clients,
+  (SELECT min(moment) FROM counted c WHERE c.s = b.s AND c.clients = b.peak) AS peak_at_ms,
+  (SELECT count(*) FROM session WHERE session_start_ms >= b.s AND session_start_ms < b.s + 7200000) AS sessions_started
+FROM best b"""
+
+LOG_BREAKIN_ALERTS_SQL = _with(_LOG_CLASSIFIED) + """,
+tried AS (
+  SELECT *, row_number() OVER (PARTITION BY ip ORDER BY occur_ms, partition, "offset") AS n
+  FROM valid WHERE ip IS NOT NULL AND name IN ('ssh-fail', 'login')
+),
+ends AS (
+  SELECT *, coalesce(lag(n) OVER (PARTITION BY ip ORDER BY n), 0) AS last_n FROM tried WHERE name = 'login'
+)
+SELECT e.partition, e."offset", e.ip, e.occur_ms AS login_ms, count(*) AS failures, min(f.occur_ms) AS first_failure_ms
+FROM ends e JOIN tried f ON f.ip = e.ip AND f.name = 'ssh-fail' AND f.n > e.last_n AND f.n < e.n
+  AND f.occur_ms::HUGEINT >= e.occur_ms::HUGEINT - 7200000
+GROUP BY ALL HAVING count(*) >= 3"""
+
+LOG_PAYLOAD_FIELDS_SQL = _with(_LOG_CLASSIFIED) + """,
+kinds AS (
+  SELECT partition, "offset", arrival, e.key AS field, last(e.type ORDER BY e.id) AS kind
+  FROM typed, json_each(CASE WHEN is_obj = 1 THEN t ELSE '{}' END) e GROUP BY ALL
+)
+SELECT field, CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind = 'BOOLEAN' THEN 'boolean' WHEN kind = 'NULL' THEN 'null'
+    WHEN kind = 'OBJECT' THEN 'object' WHEN kind = 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+  count(*) AS records, min(arrival) AS first_arrival, max(arrival) AS last_arrival
+FROM kinds GROUP BY ALL"""
+
+LOG_WINDOW_CORRECTIONS_SQL = _with(_LOG_CLASSIFIED, _log_watermark(600_000), _log_flagged(600_000)) + """
+SELECT window_start_ms, window_start_ms + 7200000 AS window_end_ms, ip, name,
+  count(*) FILTER (NOT is_late) AS published_count, count(*) FILTER (is_late) AS late_count,
+  count(*) AS corrected_count, max(occur_ms) AS last_occur_ms
+FROM marked GROUP BY ALL HAVING count(*) FILTER (is_late) > 0"""

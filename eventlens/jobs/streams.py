@@ -17,7 +17,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import records as rec
 from eventlens.operators import stateless as st
 from eventlens.operators.windows import joined_key
 from eventlens.jobs.labelled import odd_messages
@@ -25,8 +24,9 @@ from eventlens.sources.kafka import stream_landed, topic_partitions
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming import ingest, keyed, sinks
 from eventlens.streaming import words as stream_words
+from eventlens.streaming.batches import STEP_ROWS, ArrivalSteps
 from eventlens.streaming.loops import FeedbackLoop
-from eventlens.streaming.logs import LogWindowStream, native_window_activity, start_log_window_stream
+from eventlens.streaming.logs import LogWindowStream, start_log_window_stream
 from eventlens.streaming.runs import file_sink, run_until_caught_up
 from eventlens.streaming.sensors import SensorWindowStream
 from eventlens.session import run_dir, use_utc
@@ -127,12 +127,15 @@ def log_window_stream(
     *,
     fanout: bool = False,
     delay_ms: int = 600_000,
+    step_rows: int = STEP_ROWS,
     start: dt.datetime | None = None,
     file_glob: str | None = _glob("log_messages"),
 ) -> LogWindowStream:
     """The log-window job over landed record files; returns the processor to read its outputs.
 
     With ``fanout`` the same pass also writes the decoded rows and the late rows.
+    Records landed before a run may lie in any order in their files; more than
+    ``step_rows`` of them are taken in arrival order, step by step.
     Records that arrived before ``start`` are left out; the first run's start
     holds for every later run with the same ``out``.
     """
@@ -146,7 +149,7 @@ def log_window_stream(
     )
     if start is not None:
         records = records.where(F.col("timestamp") >= F.lit(processor.store.first_start(start)))
-    run_until_caught_up(start_log_window_stream(records, processor, f"{out}/checkpoint"))
+    run_until_caught_up(start_log_window_stream(records, ArrivalSteps(processor, step_rows), f"{out}/checkpoint"))
     return processor
 
 
@@ -261,24 +264,3 @@ def log_window_activity_stream(spark: SparkSession, tables_dir: str) -> DataFram
 def sensor_window_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sensor job as a stream over ``reading_lines``; its emitted window summaries."""
     return sensor_window_stream(spark, tables_dir).summaries()
-
-
-def log_window_native_stream(
-    spark: SparkSession, folder: str, out: str | None = None, file_glob: str | None = _glob("log_messages")
-) -> DataFrame:
-    """Window activity with Spark's own watermark (10 minutes) over landed access-log records.
-
-    Emits each window once Spark's watermark passes its end; see
-    :func:`eventlens.streaming.logs.native_window_activity` for how this
-    differs from the exact per-partition rule.
-    """
-    use_utc(spark)
-    out = out or run_dir(spark, "log_window_native_stream")
-    records = stream_landed(spark, folder, file_glob=file_glob)
-    rows = rec.with_event_time(
-        rec.valid_log_rows(rec.classify_log_records(records.where(F.col("topic") == "access-log")))
-    )
-    run_until_caught_up(file_sink(native_window_activity(rows), f"{out}/rows", f"{out}/checkpoint"))
-    return spark.read.schema(
-        "window_start_ms long, window_end_ms long, ip string, name string, last_occur_ms long, event_count long"
-    ).parquet(f"{out}/rows")

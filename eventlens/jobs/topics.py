@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import records as rec
-from eventlens.operators import stateless as st
 from eventlens.plans.materialize import write_parquet
 from eventlens.session import run_dir
 from eventlens.sources.kafka import read_landed
@@ -23,9 +22,3 @@ def kafka_text_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, rejects = rec.decode_text_records(text_records(spark, tables_dir))
     write_parquet(rejects, f"{run_dir(spark, 'kafka_text_ingest')}/quarantine")
     return rows
-
-
-def kafka_text_prefix(spark: SparkSession, tables_dir: str, prefix: str = st.TAG_PREFIX) -> DataFrame:
-    """Record values as text with a constant tag in front; null values stay null."""
-    rows, _ = rec.decode_text_records(text_records(spark, tables_dir))
-    return st.prefix_tag(rows, "value", prefix)

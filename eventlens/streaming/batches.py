@@ -25,14 +25,22 @@ need any more are removed by the run that wrote them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.plans.ordered import BUCKET, order_buckets
+
 #: Batches whose changes are read one by one before they are merged.
 MERGE_EVERY = 32
+#: Steps that a micro-batch may have: step ``s`` of batch ``b`` has the id ``b * STEPS + s``.
+STEPS = 1 << 32
+#: Records of a step.
+STEP_ROWS = 50_000_000
 
 
 class BatchStore:
@@ -89,8 +97,8 @@ class BatchStore:
     def _versions(self, batch_id: int) -> tuple[int | None, list[int]]:
         """The last merged state before ``batch_id``, and the batches that have changed it since."""
         earlier = [b for b in self.committed() if b < batch_id]
-        merged = max((b for b in earlier if b % MERGE_EVERY == MERGE_EVERY - 1), default=None)
-        return merged, [b for b in earlier if merged is None or b > merged]
+        whole = len(earlier) // MERGE_EVERY * MERGE_EVERY
+        return (earlier[whole - 1] if whole else None), earlier[whole:]
 
     def read_keyed(self, name: str, keys: list[str], batch_id: int, schema: str) -> DataFrame:
         """The row that each key had before ``batch_id``."""
@@ -117,8 +125,8 @@ class BatchStore:
         root = f"{self.root}/changes/{name}"
         changes.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
         self._changes[f"{root}/batch_id={batch_id}"] = batch_id
-        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
-            merged, since = self._versions(batch_id)
+        merged, since = self._versions(batch_id)
+        if len(since) == MERGE_EVERY - 1:
             path = f"{self.root}/merged/{name}/batch_id={batch_id}"
             self._latest(name, keys, merged, [*since, batch_id], schema).write.mode("overwrite").parquet(path)
             self._changes[path] = batch_id
@@ -160,3 +168,36 @@ class BatchStore:
         if df is None or commits is None:
             return self.spark.createDataFrame([], schema)
         return df.join(commits, "batch_id", "left_semi").drop("batch_id")
+
+    def split(self, batch: DataFrame, batch_id: int, parts: int, order: Column) -> list[DataFrame]:
+        """The batch in ``parts`` ranges of ``order``, written once; a retry gets the same ranges."""
+        folder, done = f"{self.root}/split/rows/batch_id={batch_id}", f"{self.root}/split/done/batch_id={batch_id}"
+        if self._read(done, f"{BUCKET} int") is None:
+            ranges = order_buckets(batch, order, parts)
+            ranges.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+            self.spark.read.parquet(folder).select(BUCKET).distinct().write.mode("overwrite").parquet(done)
+        numbers = sorted(r[0] for r in self._read(done, f"{BUCKET} int").collect())
+        return [self.spark.read.schema(batch.schema).parquet(f"{folder}/{BUCKET}={n}") for n in numbers]
+
+
+@dataclass
+class ArrivalSteps:
+    """``foreachBatch`` processor that hands large batches on in steps, in arrival order.
+
+    The first run over a backlog gets all of its files at once, and these may
+    hold records in any order.  A batch of more than ``rows`` records is cut
+    into ranges of arrival time of about that size.  Every step is committed
+    on its own, so a restart goes on with the step that failed.  Records of
+    one instant stay together.
+    """
+
+    processor: Callable[[DataFrame, int], None]  # with a ``store``
+    rows: int = STEP_ROWS
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        store, first = self.processor.store, batch_id * STEPS
+        parts = -(-batch.count() // self.rows)
+        steps = [batch] if parts <= 1 else store.split(batch, batch_id, parts, F.unix_micros("timestamp"))
+        for k, step in enumerate(steps):
+            if first + k not in store.committed():
+                self.processor(step, first + k)

@@ -39,7 +39,7 @@ from eventlens.operators.eventtime import (
 )
 from eventlens.operators.windows import ACTIVITY_COLUMNS
 from eventlens.plans.partitioning import spread
-from eventlens.streaming.batches import BatchStore
+from eventlens.streaming.batches import ArrivalSteps, BatchStore
 
 PENDING_SCHEMA = "window_start_ms long, ip string, name string, last_occur_ms long, event_count long"
 MAXIMA_SCHEMA = "partition int, max_ms long"
@@ -161,7 +161,7 @@ class LogWindowStream:
 
 def start_log_window_stream(
     records: DataFrame,
-    processor: LogWindowStream,
+    processor: LogWindowStream | ArrivalSteps,
     checkpoint: str,
 ):
     """A ``DataStreamWriter`` feeding the landed or live records to ``processor``."""

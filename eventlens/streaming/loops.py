@@ -21,14 +21,11 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.loops import CHUNK, EXIT, FED_BACK, expand_rounds
 from eventlens.plans.materialize import reuse
-from eventlens.streaming.batches import BatchStore
+from eventlens.streaming.batches import STEPS, BatchStore
 
 LIVE_SCHEMA = "seq long, done long, value long"
 ROW_SCHEMA = "seq long, round long, value long, is_exit boolean"
 
-#: Steps that may follow one micro-batch before the next: step ``s`` after batch ``b`` has the id ``b * STEPS + s``.
-STEPS = 1 << 32
-
 
 @dataclass
 class FeedbackLoop:

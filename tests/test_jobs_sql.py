@@ -32,7 +32,10 @@ JOBS = {
     "log_window_audit": logs.log_window_audit,
     "log_window_allowed_lateness": logs.log_window_allowed_lateness,
     "log_window_activity_merge": logs.log_window_activity_merge,
-    "log_fanout": logs.log_fanout,
+    "log_peak_clients": logs.log_peak_clients,
+    "log_breakin_alerts": logs.log_breakin_alerts,
+    "log_payload_fields": logs.log_payload_fields,
+    "log_window_corrections": logs.log_window_corrections,
     "kafka_log_ingest": streams.kafka_log_ingest,
     "collection_pair_sum": labelled.collection_pair_sum,
     "labelled_value_parse": labelled.labelled_value_parse,

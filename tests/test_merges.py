@@ -44,6 +44,35 @@ def test_upsert_writes_touched_days_only(spark):
     assert _rows(logs.upsert_windows(spark, table, both.limit(0))) == _rows(merged)
 
 
+def test_unfinished_version_is_not_read(spark):
+    table = tempfile.mkdtemp() + "/results"
+    whole = spark.createDataFrame([(0, 10, "a", "x", 5, 1), (0, 10, "b", "x", 5, 1)], WINDOW_SCHEMA)
+    logs.upsert_windows(spark, table, whole)
+    # A run that died while its files appeared: half of a version, and no marker.
+    half = whole.limit(1).selectExpr("*", "0L AS day", "1L AS version")
+    half.write.mode("append").partitionBy("day", "version").parquet(table)
+    schema = whole.withColumn("day", F.lit(0).cast("long")).schema
+    assert _rows(logs.read_windows(spark, table, schema)) == _rows(whole)
+    more = spark.createDataFrame([(0, 10, "c", "x", 5, 1)], WINDOW_SCHEMA)
+    assert _rows(logs.upsert_windows(spark, table, more)) == _rows(whole.unionByName(more))
+
+
+def test_corrections_change_nothing_the_second_time(spark, sf0001):
+    flagged, _ = logs.LogTopic(spark, sf0001).flagged()
+    flagged = flagged.cache()
+    table = tempfile.mkdtemp() + "/results"
+    published = logs.upsert_windows(spark, table, logs.closed_window_activity(flagged))
+    before = {r[:4]: r[4:] for r in _rows(published)}
+    changed = _rows(logs.correct_windows(spark, table, flagged))
+    schema = published.withColumn("day", F.lit(0).cast("long")).schema
+    after = _rows(logs.read_windows(spark, table, schema))
+    assert changed and sum(r[5] for r in changed) == flagged.where("is_late").count()
+    assert {r[:4]: r[4:] for r in after} == before | {r[:4]: (r[7], r[6]) for r in changed}
+    assert sum(r[5] for r in after) == flagged.where("window_closed").count()
+    assert _rows(logs.correct_windows(spark, table, flagged)) == changed
+    assert _rows(logs.read_windows(spark, table, schema)) == after
+
+
 def test_window_merge_equals_one_full_run(spark, sf0001):
     merged = logs.log_window_activity_merge(spark, sf0001)
     assert _rows(merged) == _rows(logs.log_window_activity(spark, sf0001))

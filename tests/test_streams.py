@@ -132,6 +132,103 @@ def test_log_window_stream_equals_batch_for_any_split(spark):
         assert got == want
 
 
+def test_shuffled_backlog_is_taken_in_arrival_order(spark):
+    from eventlens.jobs.logs import LogTopic, closed_window_activity, late_rows
+
+    records = _log_records()
+    tables, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    arrow_schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                              ("partition", pa.int32()), ("offset", pa.int64()),
+                              ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+    pq.write_table(pa.table(list(zip(*records)), schema=arrow_schema), f"{tables}/log_messages.parquet")
+    pq.write_table(pa.table({"topic": ["access-log"] * 3, "partition": pa.array([0, 1, 2], pa.int32()),
+                             "leader": ["b1"] * 3}), f"{tables}/topic_partitions.parquet")
+    flagged, _ = LogTopic(spark, tables, materialize=False).flagged()
+    landed = records[:]
+    random.Random(3).shuffle(landed)
+    for j, part in enumerate(_chunks(landed, [100, 250, 300])):
+        _drop(f"{work}/in", "records", pa.table(list(zip(*part)), schema=arrow_schema), j)
+    processor = streams.log_window_stream(
+        spark, f"{work}/in", f"{tables}/topic_partitions.parquet", f"{work}/out", file_glob=None, fanout=True, step_rows=150
+    )
+    assert len(processor.store.committed()) > 2
+    for got, want in ((processor.windows(), closed_window_activity(flagged)), (processor.late(), late_rows(flagged))):
+        assert sorted(map(tuple, got.collect()), key=_sortable) == sorted(map(tuple, want.collect()), key=_sortable) != []
+
+
+def test_split_batch_goes_on_where_it_failed(spark):
+    from eventlens.streaming.batches import ArrivalSteps
+
+    class Recorder:
+        def __init__(self, root, fail_at):
+            self.store, self.fail_at, self.seen = BatchStore(spark, root), fail_at, []
+
+        def __call__(self, batch, batch_id):
+            if len(self.seen) == self.fail_at:
+                raise RuntimeError("stopped")
+            self.seen.append(sorted(r.n for r in batch.collect()))
+            self.store.commit(batch_id)
+
+    root = tempfile.mkdtemp()
+    rows = spark.createDataFrame([(n, T0 + dt.timedelta(seconds=n)) for n in range(100)], "n long, timestamp timestamp").repartition(5)
+    first, second = Recorder(root, 2), Recorder(root, 99)
+    try:
+        ArrivalSteps(first, 20)(rows, 7)
+    except RuntimeError:
+        pass
+    ArrivalSteps(second, 20)(rows, 7)
+    steps = first.seen + second.seen
+    assert len(first.seen) == 2 and len(steps) >= 4 and sum(steps, []) == list(range(100))
+
+
+def test_topic_ingest_reads_keys_of_its_own_days_only(spark, monkeypatch):
+    from eventlens.streaming.ingest import TopicIngest
+
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    ingest = TopicIngest(spark, tempfile.mkdtemp())
+    opened, plain = [], BatchStore._read
+    monkeypatch.setattr(BatchStore, "_read", lambda self, path, schema=None: opened.append(path) or plain(self, path, schema))
+
+    def land(batch_id, *days):
+        rows = [(None, f"n{d}".encode(), "notes", 0, d, T0 + dt.timedelta(days=d), 0) for d in days]
+        opened.clear()
+        ingest(spark.createDataFrame(rows * 2, schema), batch_id)
+        return {p.rpartition("day=")[2] for p in opened if "day=" in p}
+
+    day = int(T0.timestamp()) // 86400
+    for b in range(50):
+        assert land(b, b) == {str(day + b)}
+    # Copies of the first and last day's records land late, one batch twice.
+    for _ in range(2):
+        assert land(50, 0, 49, 60) == {str(day), str(day + 49), str(day + 60)}
+    assert sorted(r.offset for r in ingest.rows().collect()) == [*range(50), 60]
+
+
+def test_keyed_state_is_written_for_touched_keys_only(spark, monkeypatch):
+    from eventlens.streaming import batches
+    from eventlens.streaming.keyed import CountWindowAverages, RunningTotals
+
+    monkeypatch.setattr(batches, "MERGE_EVERY", 4)
+    root, rng, rows = tempfile.mkdtemp(), random.Random(1), []
+    for b in range(10):
+        keys = [f"k{k}" for k in (range(3000) if b == 0 else rng.sample(range(3000), 10))]
+        part = [(len(rows) + i, k, rng.randint(0, 9)) for i, k in enumerate(keys)]
+        rows += part
+        batch = spark.createDataFrame(part, "seq long, key string, value int")
+        # New objects, as after a restart.
+        totals = RunningTotals(spark, f"{root}/totals", key="key", amount="value", out="running_sum")
+        averages = CountWindowAverages(spark, f"{root}/averages")
+        totals(batch, b)
+        averages(batch, b)
+        for folder in (f"{root}/totals/changes/totals", f"{root}/averages/changes/pending"):
+            assert spark.read.parquet(f"{folder}/batch_id={b}").count() == len(keys)
+    whole = spark.createDataFrame(rows, "seq long, key string, value int")
+    got = totals.rows("seq long, key string, running_sum long").collect()
+    assert sorted(map(tuple, got)) == sorted((r.seq, r.key, r.running_sum) for r in keyed.running_sum(whole).collect())
+    want = {(r.key, r.avg) for r in keyed.count_window_average(whole).collect()}
+    assert {(r.key, r.avg) for r in averages.averages().collect()} == want != set()
+
+
 def test_sensor_stream_fixture(spark):
     # The listed sensor times, one reading per batch, watermark bias 1.
     values = ["1000", "2000", "3000", "4000", "4999", "5999", "100", "200", "90000"]

@@ -53,6 +53,14 @@ def test_partition_watermark_matches_definition(spark):
         assert wm.final_watermark_ms == final
 
 
+def test_one_pass_over_the_rows(spark, tmp_path):
+    spark.createDataFrame(_random_rows(6), SCHEMA).write.parquet(f"{tmp_path}/rows")
+    listed = spark.createDataFrame([(0,), (1,)], "partition int")
+    wm = partition_watermark(spark.read.parquet(f"{tmp_path}/rows"), listed, delay_ms=0, n_buckets=4)
+    plan = wm.rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_seeded_watermark_equals_one_pass(spark):
     rows = sorted(_random_rows(4), key=lambda r: (r[2], r[0], r[1]))
     listed = spark.createDataFrame([(0,), (1,), (2,)], "partition int")
