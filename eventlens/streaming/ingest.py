@@ -98,7 +98,7 @@ class TopicIngest:
         days = sorted(r[0] for r in found.select("day").distinct().collect())
         seen = self.store.noted("keys", days, batch_id, "topic string, partition int, offset long, timestamp timestamp")
         fresh = batch if seen is None else batch.join(seen, keys, "left_anti")
-        self.store.note("keys", batch_id, found.distinct())
+        self.store.note("keys", batch_id, found)
         return fresh
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
