@@ -8,8 +8,9 @@ shards with an FM-index each; streaming
 them through it gives, for every window, how often it occurs.
 
 A hash that very many runs share would fill one shard: its runs are cut into
-single windows, dealt out by the whole window.  Words are compared by 32-bit
-and runs by 64-bit hashes.
+single windows, dealt out by the whole window.  Equal runs are counted before
+they are dealt out and again as a shard reads them, so a shard holds each once.
+Words are compared by 32-bit and runs by 64-bit hashes.
 
 Null and empty texts have no words.  Repeated rows are occurrences of their
 own, so they lose all their windows.
@@ -35,8 +36,8 @@ WINDOW = 35
 GRAM = 10
 #: Words in one shard's index.
 SHARD_WORDS = 2_000_000
-#: A hash is common if more runs than this, and than a millionth of all, have it.
-COMMON_RUNS = 20_000
+#: A hash is common if more runs than this, and than a ten-millionth of all, have it.
+COMMON_RUNS = 2_000
 #: Bits of the filter of repeated hashes; as it fills up it only lets more pass.
 FILTER_BITS = 27
 
@@ -107,15 +108,23 @@ def _repeated_hashes(documents: DataFrame, window: int, gram: int) -> tuple[Broa
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bits[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
     total = counted.agg(F.sum("n")).first()[0] or 0
-    common = counted.filter(F.col("n") > max(COMMON_RUNS, total // 1_000_000)).select("key").toPandas()["key"].to_numpy(np.int64)
+    common = counted.filter(F.col("n") > max(COMMON_RUNS, total // 10_000_000)).select("key").toPandas()["key"].to_numpy(np.int64)
     return documents.sparkSession.sparkContext.broadcast(bits.view(np.uint64)), common.view(np.uint64)
 
 
+def _counted(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The first of each row of equal neighbours by ``name``, with their weights added up."""
+    name = batch["name"].to_numpy()
+    first = np.flatnonzero(np.append(True, name[1:] != name[:-1]))
+    weight = pa.array(np.add.reduceat(batch["weight"].to_numpy(), first))
+    return batch.take(pa.array(first)).set_column(batch.schema.get_field_index("weight"), "weight", weight)
+
+
 def _shards(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Table]:
-    """Rows sorted by ``key`` in tables of about so many words that part no key."""
+    """Rows sorted by ``key`` and ``name`` in tables of about so many words that part no key."""
     held: list[pa.RecordBatch] = []
     size = 0
-    for batch in batches:
+    for batch in map(_counted, batches):
         key = batch["key"].to_numpy()
         cuts = np.flatnonzero(np.diff(key)) + 1
         if size >= words and held and (len(cuts) or key[0] != held[-1]["key"][-1].as_py()):
@@ -182,7 +191,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, gram: int = GRA
                 ["document_key", "name", "first"],
             )
 
-    dealt = documents.select("text").mapInArrow(passages, "key long, name long, weight long, words binary").repartition("key").sortWithinPartitions("key")
+    dealt = documents.select("text").mapInArrow(passages, "key long, name long, weight long, words binary").repartition("key").sortWithinPartitions("key", "name")
     found = keep(dealt.mapInArrow(search, "name long, flags binary"), "repeated-passages")
     placed = documents.select("document_key", "text").mapInArrow(places, "document_key long, name long, first int")
     return placed.join(found, "name").groupBy("document_key").agg(F.collect_set(F.struct("first", "flags")).alias("spans"))
