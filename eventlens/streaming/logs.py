@@ -122,8 +122,9 @@ class LogWindowStream:
         on_time = flagged.where(~F.col("is_late")).groupBy("window_start_ms", "ip", "name").agg(
             F.max("occur_ms").alias("last_occur_ms"), F.count(F.lit(1)).alias("event_count")
         )
+        # The batch comes first, as the union runs in the session of its first part, and only the batch's finds the persisted rows.
         merged = (
-            pending.unionByName(on_time)
+            on_time.unionByName(pending)
             .groupBy("window_start_ms", "ip", "name")
             .agg(F.max("last_occur_ms").alias("last_occur_ms"), F.sum("event_count").alias("event_count"))
         )

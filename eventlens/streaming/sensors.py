@@ -78,7 +78,8 @@ class SensorWindowStream:
             store.write_output("late", batch_id, late)
             batch_max = readings.agg(F.max("occurTime")).first()[0]
             top = max((v for v in (seed, batch_max) if v is not None), default=None)
-            items = pending.unionByName(flagged.where(~F.col("is_late")).select("window_start_ms", "seq", "occurTime"))
+            # The batch comes first, as the union runs in the session of its first part, and only the batch's finds the persisted rows.
+            items = flagged.where(~F.col("is_late")).select("window_start_ms", "seq", "occurTime").unionByName(pending)
             watermark = None if top is None else top - self.delay_ms - self.bias_ms
             closed_cond = closed_flag("window_start_ms", watermark, self.window_ms, self.allowed_lateness_ms)
             closed = items.where(closed_cond).withColumn("id", F.lit(self.key))

@@ -132,6 +132,30 @@ def test_log_window_stream_equals_batch_for_any_split(spark):
         assert got == want
 
 
+def test_micro_batches_read_their_rows_once(spark, monkeypatch):
+    from eventlens.streaming.sensors import SensorWindowStream
+
+    written, plain = {}, BatchStore.write_state
+
+    def write_state(self, name, batch_id, df):
+        written[name] = df._jdf.queryExecution().withCachedData().toString()
+        plain(self, name, batch_id, df)
+
+    monkeypatch.setattr(BatchStore, "write_state", write_state)
+    work = tempfile.mkdtemp()
+    arrow_schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                              ("partition", pa.int32()), ("offset", pa.int64()),
+                              ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+    _drop(f"{work}/records", "records", pa.table(list(zip(*_log_records(60))), schema=arrow_schema), 0)
+    pq.write_table(pa.table({"topic": ["access-log"], "partition": pa.array([0], pa.int32()), "leader": ["b1"]}), f"{work}/partitions.parquet")
+    streams.log_window_stream(spark, f"{work}/records", f"{work}/partitions.parquet", f"{work}/logs", file_glob=None)
+    _drop(f"{work}/lines", "lines", pa.table({"seq": [1, 2], "value": ["1772400000000", "1772400009000"]}), 0)
+    lines = spark.readStream.schema("seq long, value string").parquet(f"{work}/lines")
+    processor = SensorWindowStream(spark, f"{work}/sensors")
+    lines.writeStream.foreachBatch(processor).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert "InMemoryRelation" in written["pending"] and "InMemoryRelation" in written["items"]
+
+
 def test_shuffled_backlog_is_taken_in_arrival_order(spark):
     from eventlens.jobs.logs import LogTopic, closed_window_activity, late_rows
 
