@@ -21,7 +21,7 @@ from eventlens.operators import stateless as st
 from eventlens.operators.windows import joined_key
 from eventlens.jobs.labelled import odd_messages
 from eventlens.sources.kafka import stream_landed, topic_partitions
-from eventlens.sources.tables import SCHEMAS
+from eventlens.sources.tables import SCHEMAS, stream_parquet, table_path
 from eventlens.streaming import ingest, keyed, sinks
 from eventlens.streaming import words as stream_words
 from eventlens.streaming.batches import STEP_ROWS, ArrivalSteps
@@ -30,7 +30,6 @@ from eventlens.streaming.logs import LogWindowStream, start_log_window_stream
 from eventlens.streaming.runs import file_sink, run_until_caught_up
 from eventlens.streaming.sensors import SensorWindowStream
 from eventlens.session import run_dir, use_utc
-from eventlens.sources.tables import table_path
 
 
 def _glob(table: str) -> str:
@@ -40,12 +39,7 @@ def _glob(table: str) -> str:
 def _stream_table(
     spark: SparkSession, folder: str, table: str, file_glob: str | None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    return stream_parquet(spark, SCHEMAS[table], folder, file_glob, max_files_per_trigger)
 
 
 def keyed_running_sum_stream(

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.sources.tables import stream_parquet
+
 RECORD_KEY = ["topic", "partition", "offset"]
 
 RECORD_SCHEMA = T.StructType(
@@ -52,12 +54,7 @@ def stream_landed(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream a folder of landed record files; each new file is read once."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return stream_parquet(spark, RECORD_SCHEMA, folder, file_glob, max_files_per_trigger)
 
 
 def read_kafka(

@@ -40,3 +40,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
+
+
+def stream_parquet(
+    spark: SparkSession,
+    schema: T.StructType,
+    folder: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the Parquet files of ``folder``, or only those that ``file_glob`` matches; each new file is read once.
+
+    A table may be one file or a folder of part files, whose names say nothing
+    of the table: a folder named ``file_glob`` is streamed whole.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_glob:
+        table = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_glob}")
+        files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(table) and files.getFileStatus(table).isDirectory():
+            return reader.parquet(table.toString())
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder)

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from eventlens.operators import records as rec
 from eventlens.operators import stateless as st
 from eventlens.plans.partitioning import spread
+from eventlens.sources.tables import stream_parquet
 from eventlens.streaming.batches import BatchStore
 from eventlens.streaming.runs import file_sink, run_until_caught_up
 
@@ -63,7 +64,7 @@ def replay_table(
     spark: SparkSession, folder: str, file_glob: str, schema: T.StructType, sink: str, checkpoint: str
 ) -> DataFrame:
     """Run a finite Parquet table through a stream that ends when the table is exhausted."""
-    rows = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(folder)
+    rows = stream_parquet(spark, schema, folder, file_glob)
     run_until_caught_up(file_sink(rows, sink, checkpoint))
     return spark.read.schema(schema).parquet(sink)
 

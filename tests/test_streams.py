@@ -86,6 +86,24 @@ def test_foreach_writer_records_each_row_once(spark):
     assert sorted((r.seq, r.message) for r in got.collect()) == [(i, str(i)) for i in range(40)]
 
 
+def _part_files(spark, table: str) -> str:
+    """A tables folder whose ``table`` is a folder of part files: 40 numbered lines, every fifth null."""
+    tables = tempfile.mkdtemp()
+    lines = [(i, f"random : {i}" if i % 5 else None) for i in range(40)]
+    spark.createDataFrame(lines, "seq long, value string").repartition(3).write.parquet(f"{tables}/{table}.parquet")
+    return tables
+
+
+def test_foreach_writer_gets_the_rows_of_part_files(spark):
+    got = streams.foreach_sink(spark, _part_files(spark, "labelled_lines")).collect()
+    assert sorted((r.seq, r.message) for r in got) == [(i, str(i)) for i in range(40) if i % 5]
+
+
+def test_replay_reads_part_files(spark):
+    got = streams.bounded_table_replay(spark, _part_files(spark, "text_lines")).collect()
+    assert sorted(r.seq for r in got) == list(range(40))
+
+
 def _log_records(n=600, seed=5):
     rnd = random.Random(seed)
     rows = []
