@@ -104,6 +104,11 @@ def test_replay_reads_part_files(spark):
     assert sorted(r.seq for r in got) == list(range(40))
 
 
+def test_odd_numbers_of_part_files_reach_the_writer(spark):
+    got = streams.labelled_odd_sink(spark, _part_files(spark, "labelled_lines")).collect()
+    assert sorted((r.seq, r.message) for r in got) == [(i, str(i)) for i in range(40) if i % 5 and i % 2]
+
+
 def _log_records(n=600, seed=5):
     rnd = random.Random(seed)
     rows = []
