@@ -93,13 +93,9 @@ def decode_log_payload(df: DataFrame, value: str = "value") -> DataFrame:
         F.try_variant_get("_arr", "$[0].ip", "variant").alias("_ip"),
         F.try_variant_get("_arr", "$[0].name", "variant").alias("_name"),
     ).drop("_arr")
-    typed = fields.select(
-        "*",
-        F.schema_of_variant("_t").alias("_t_type"),
-        F.variant_get("_t", "$", "string").alias("_t_text"),
-        F.is_variant_null("_t").alias("_t_null"),
-    )
-    t_type, t_text = F.col("_t_type"), F.col("_t_text")
+    typed = fields.select("*", F.schema_of_variant("_t").alias("_t_type"))
+    # Only times sent as text are read as text.
+    t_type, t_text = F.col("_t_type"), F.variant_get("_t", "$", "string")
     occur = F.when(t_type == "BIGINT", F.variant_get("_t", "$", "bigint")).when(
         (t_type == "STRING") & t_text.rlike(PADDED_SIGNED_DIGITS), F.trim(t_text).try_cast("bigint")
     )
@@ -108,7 +104,7 @@ def decode_log_payload(df: DataFrame, value: str = "value") -> DataFrame:
     reason = (
         F.when(F.col("_empty"), F.lit(NO_PAYLOAD))
         .when(~one_object, F.lit(NOT_JSON))
-        .when(F.col("_t").isNull() | F.col("_t_null"), F.lit(NO_TIME))
+        .when(F.col("_t").isNull() | (F.col("_t_type") == "VOID"), F.lit(NO_TIME))
         .when(F.col("_occur").isNull(), F.lit(BAD_TIME))
     )
     decided = with_occur.select("*", reason.alias("reason"))

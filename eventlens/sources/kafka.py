@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from eventlens.sources.tables import stream_parquet
 
-RECORD_KEY = ["topic", "partition", "offset"]
+# The offset comes first, as sorts on the key then seldom compare more than that.
+RECORD_KEY = ["offset", "partition", "topic"]
 
 RECORD_SCHEMA = T.StructType(
     [

@@ -119,8 +119,9 @@ class LogWindowStream:
             )
             store.write_output("late", batch_id, late)
 
-        on_time = flagged.where(~F.col("is_late")).groupBy("window_start_ms", "ip", "name").agg(
-            F.max("occur_ms").alias("last_occur_ms"), F.count(F.lit(1)).alias("event_count")
+        # Rows count as windows of one event, so that one shuffle adds them up with the pending windows.
+        on_time = flagged.where(~F.col("is_late")).select(
+            "window_start_ms", "ip", "name", F.col("occur_ms").alias("last_occur_ms"), F.lit(1).cast("long").alias("event_count")
         )
         # The batch comes first, as the union runs in the session of its first part, and only the batch's finds the persisted rows.
         merged = (

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from eventlens.jobs import accounts, events, logs, sensors, words
+from eventlens.sources.kafka import RECORD_SCHEMA, distinct_records
 
 BATCH_JOBS = {
     "log_window_activity": logs.closed_window_emit,
@@ -45,6 +46,13 @@ def test_single_partition_exchanges_only_move_aggregates(spark, sf0001, name):
             assert any(a in below for a in _AGGREGATES), (name, line, below)
 
 
+def test_record_copies_are_sorted_by_offset_first(spark):
+    """All records of a topic share its name, so a sort that begins with it compares whole keys."""
+    sorts = re.findall(r"Sort \[(\w+)", _plan(distinct_records(spark.createDataFrame([], RECORD_SCHEMA).union(spark.range(3).selectExpr(
+        "null", "null", "'access-log'", "0", "id", "timestamp_seconds(id)", "0")))))
+    assert sorts and set(sorts) == {"offset"}
+
+
 def test_on_time_and_late_rows_split_the_decoded_rows(spark, sf001):
     decoded = logs.json_log_decode(spark, sf001).select("partition", "offset")
     on_time = logs.late_drop(spark, sf001).select("partition", "offset")
